@@ -9,6 +9,7 @@ folder (see :mod:`couplet.models.registry`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from couplet.operators.joins import (attach_endpoints, load_test_pairs, load_train_pairs,
                                      pairs_of_both_splits)
@@ -142,3 +143,163 @@ def pair_features_train(spark: SparkSession, root: str) -> DataFrame:
 def pair_features_test(spark: SparkSession, root: str) -> DataFrame:
     """All 71 columns of test pair features."""
     return feat.pair_features(loaded_test(spark, root), key_source=Tables(spark, root).test)
+
+
+# ---------------------------------------------------------------- preparation
+
+def _features(spark: SparkSession, root: str):
+    from couplet.models.registry import shared
+    return shared(spark, root).features()
+
+
+def type_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Integer code of each coupling type over train and test together."""
+    from couplet.plans.prepare import fit_type_encoder, vocabulary_table
+    t = Tables(spark, root)
+    return vocabulary_table(fit_type_encoder(t.train, t.test))
+
+
+def fill_with_max(spark: SparkSession, root: str) -> DataFrame:
+    """Fill value per model input: its largest finite train value."""
+    from couplet.plans.prepare import fill_table
+    return fill_table(_features(spark, root).preparation)
+
+
+def prepare_train_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 51 ordered finite model inputs of train, plus the targets."""
+    return _features(spark, root).prepared_train
+
+
+def prepare_test_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 51 model inputs of test, with train codes and fill values."""
+    return _features(spark, root).prepared_test
+
+
+def impute_median(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median of each prepared train input."""
+    from couplet.plans.prepare import median_table
+    return median_table(_features(spark, root).imputer)
+
+
+def impute_median_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median (rank error at most 1 percent) of each input."""
+    from couplet.plans.prepare import fit_imputer, median_table
+    f = _features(spark, root)
+    return median_table(fit_imputer(f.prepared_train, exact=False, accuracy=1000))
+
+
+def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and population deviation of each imputed train input."""
+    from couplet.plans.prepare import scaler_table
+    return scaler_table(_features(spark, root).scaler)
+
+
+def impute_and_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Train and test inputs, median-filled and standardised with train values."""
+    from couplet.plans.features import MODEL_INPUTS
+    f = _features(spark, root)
+    tr = f.scaled_train.select(F.lit("train").alias("split"), "id", *MODEL_INPUTS)
+    te = f.scaled_test.select(F.lit("test").alias("split"), "id", *MODEL_INPUTS)
+    return tr.unionByName(te)
+
+
+def describe_model_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """count, mean, std, min, quartiles and max of each prepared train input."""
+    from couplet.plans.prepare import describe
+    return describe(_features(spark, root).prepared_train)
+
+
+def pca_by_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Principal components of the scaled train inputs explaining over 90 percent."""
+    from couplet.plans.prepare import principal_components
+    table, _ = principal_components(_features(spark, root).scaled_train)
+    return table
+
+
+# ---------------------------------------------------------------- profiles and checks
+
+def profile_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, columns and distinct molecules of loaded train and test."""
+    from couplet.plans.profile import profile_splits as run
+    return run(loaded_train(spark, root), loaded_test(spark, root))
+
+
+def distinct_molecules(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct molecules per split."""
+    from couplet.plans.profile import distinct_molecules as run
+    t = Tables(spark, root)
+    return run(t.train, t.test)
+
+
+def approx_distinct_molecules(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct molecules per split (HyperLogLog++, 1 percent rsd)."""
+    from couplet.plans.profile import distinct_molecules as run
+    t = Tables(spark, root)
+    return run(t.train, t.test, approx_rsd=0.01)
+
+
+def column_extrema(spark: SparkSession, root: str) -> DataFrame:
+    """Min and max of every numeric column of loaded train."""
+    from couplet.plans.profile import column_extrema as run
+    return run(loaded_train(spark, root))
+
+
+def narrow_numeric_types(spark: SparkSession, root: str) -> DataFrame:
+    """Range and smallest enclosing integer type of each integer column."""
+    from couplet.plans.profile import narrowing_report
+    return narrowing_report({"train": loaded_train(spark, root), "test": loaded_test(spark, root)},
+                            ["id", "atom_index_0", "atom_index_1"])
+
+
+def target_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-width histogram of the train target in 1,000 bins."""
+    from couplet.plans.profile import target_histogram as run
+    return run(Tables(spark, root).train)
+
+
+def component_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-width histograms of fc, sd, pso and dso, 500 bins each."""
+    from couplet.plans.profile import component_histograms as run
+    return run(loaded_train(spark, root))
+
+
+def distribution_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of the target and of fc per coupling type."""
+    from couplet.plans.profile import distribution_by_type as run
+    return run(loaded_train(spark, root))
+
+
+def approx_dist_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of pair distance per coupling type."""
+    from couplet.plans.profile import approx_dist_quantiles_by_type as run
+    return run(feat.with_distance(loaded_train(spark, root)))
+
+
+def molecule_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per molecule: atoms, hydrogens, pair counts and mean pair distance."""
+    from couplet.plans.profile import molecule_summary as run
+    t = Tables(spark, root)
+    tr = feat.with_distance(attach_endpoints(t.train, t.structures))
+    te = feat.with_distance(attach_endpoints(t.test, t.structures))
+    return run(t.structures, tr, te)
+
+
+def orphan_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Train and test pairs whose first or second atom is missing."""
+    from couplet.plans.validate import orphan_pairs as run
+    t = Tables(spark, root)
+    return run(t.train, t.test, t.structures)
+
+
+def contribution_residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Target minus the sum of its four components, per train id."""
+    from couplet.plans.validate import contribution_residuals as run
+    t = Tables(spark, root)
+    return run(t.train, t.contributions)
+
+
+def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of the keys and references the jobs rely on."""
+    from couplet.plans.validate import validate_inputs as run
+    t = Tables(spark, root)
+    return run(t.train, t.test, t.structures, t.contributions, t.sample_submission)
