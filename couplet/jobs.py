@@ -149,7 +149,7 @@ def pair_features_test(spark: SparkSession, root: str) -> DataFrame:
 
 def _features(spark: SparkSession, root: str):
     from couplet.models.registry import shared
-    return shared(spark, root).features()
+    return shared(spark, root)
 
 
 def type_vocabulary(spark: SparkSession, root: str) -> DataFrame:
@@ -303,3 +303,198 @@ def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
     from couplet.plans.validate import validate_inputs as run
     t = Tables(spark, root)
     return run(t.train, t.test, t.structures, t.contributions, t.sample_submission)
+
+
+# ---------------------------------------------------------------- models
+
+def _fit(spark: SparkSession, root: str):
+    return _features(spark, root).stacked
+
+
+def _score_prepared(pipeline, prepared: DataFrame) -> DataFrame:
+    """Apply the stages after code and fill to already prepared rows."""
+    out = prepared
+    for stage in pipeline.stages[2:]:
+        out = stage.transform(out)
+    return out
+
+
+def stacked_regression_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the four component forests and the final forest; one row per model."""
+    from couplet.models.stacking import fit_report
+    fs = _features(spark, root)
+    report = fit_report(fs.stacked)
+    fs.saved_model_path
+    return report
+
+
+def _component(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return _fit(spark, root).train_scored.select("id", f"{name}_pred")
+
+
+def model_fc(spark: SparkSession, root: str) -> DataFrame:
+    """In-sample fc prediction of every distinct train id."""
+    return _component(spark, root, "fc")
+
+
+def model_sd(spark: SparkSession, root: str) -> DataFrame:
+    """In-sample sd prediction of every distinct train id."""
+    return _component(spark, root, "sd")
+
+
+def model_pso(spark: SparkSession, root: str) -> DataFrame:
+    """In-sample pso prediction of every distinct train id."""
+    return _component(spark, root, "pso")
+
+
+def model_dso(spark: SparkSession, root: str) -> DataFrame:
+    """In-sample dso prediction of every distinct train id."""
+    return _component(spark, root, "dso")
+
+
+def stack_component_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted fc, sd, pso and dso of every distinct train and test id."""
+    from couplet.models.stacking import PREDICTIONS
+    fs = _features(spark, root)
+    tr = fs.stacked.train_scored.select(F.lit("train").alias("split"), "id", *PREDICTIONS)
+    te = (fs.stacked_test.select(F.lit("test").alias("split"), "id", *PREDICTIONS)
+          .dropDuplicates(["id"]))
+    return tr.unionByName(te)
+
+
+def model_final(spark: SparkSession, root: str) -> DataFrame:
+    """Final forest's prediction of every distinct train id."""
+    return _fit(spark, root).train_scored.select("id", "prediction")
+
+
+def training_error_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Training RMSE and MAE of each forest against its own label."""
+    from couplet.models.stacking import training_errors
+    return training_errors(_fit(spark, root))
+
+
+def oob_r2_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-bag R-squared and coverage of each forest."""
+    from couplet.models.stacking import oob_report
+    return oob_report(_fit(spark, root))
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Impurity-decrease importance of the 55 final-model inputs, in percent."""
+    from couplet.models.stacking import importance_table
+    return importance_table(_fit(spark, root))
+
+
+def important_features(spark: SparkSession, root: str) -> DataFrame:
+    """Final-model inputs above 1.5 percent importance, ascending, first 40."""
+    from couplet.models.stacking import important_features as run, importance_table
+    return run(importance_table(_fit(spark, root)))
+
+
+def contiguous_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Three contiguous folds over distinct train ids with a target."""
+    from couplet.models.evaluate import contiguous_folds as run
+    train = Tables(spark, root).train
+    return run(train.where(F.col("scalar_coupling_constant").isNotNull()).select("id"))
+
+
+def kfold_rmse_fc(spark: SparkSession, root: str) -> DataFrame:
+    """Three-fold RMSE of the fc preset on the 51 scaled inputs."""
+    from couplet.models.evaluate import kfold_rmse
+    from couplet.models.stacking import PRESETS
+    fs = _features(spark, root)
+    rows = fs.scaled_train.dropDuplicates(["id"])
+    return kfold_rmse(rows, feat.MODEL_INPUTS, "fc", PRESETS["fc"])
+
+
+def kfold_rmse_final(spark: SparkSession, root: str) -> DataFrame:
+    """Three-fold RMSE of the final preset on the 55 stacked inputs."""
+    from couplet.models.evaluate import kfold_rmse
+    from couplet.models.stacking import PRESETS, STACKED_INPUTS
+    fit = _fit(spark, root)
+    return kfold_rmse(fit.final_inputs, STACKED_INPUTS, feat.TARGET, PRESETS["final"])
+
+
+def grid_search_fc(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated search over trees, features per split and depth for fc."""
+    from couplet.models.evaluate import grid_search
+    from couplet.models.stacking import PRESETS
+    fs = _features(spark, root)
+    rows = fs.scaled_train.dropDuplicates(["id"]).persist()
+    return grid_search(rows, feat.MODEL_INPUTS, "fc", PRESETS["fc"])
+
+
+def type_mean_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of predicting each target by its type's mean, per type and overall."""
+    from couplet.models.evaluate import type_mean_baseline
+    return type_mean_baseline(Tables(spark, root).train)
+
+
+# ---------------------------------------------------------------- scoring and export
+
+def score_test_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Prediction for every template id, matched by id."""
+    from couplet.plans.scoring import fill_template
+    fs = _features(spark, root)
+    preds = fs.stacked_test.select("id", "prediction").dropDuplicates(["id"])
+    return fill_template(fs.tables.sample_submission, preds)
+
+
+def submission_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the scored template as a headered CSV; return it as read back."""
+    from couplet.plans.scoring import run_folder
+    from couplet.sources.submission import read_submission, write_submission
+    path = write_submission(score_test_pairs(spark, root),
+                            f"{run_folder(spark, 'submission')}/submission.csv")
+    return read_submission(spark, path)
+
+
+def model_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of the model in hand and of the same model saved and loaded."""
+    from couplet.plans.scoring import load_model, run_folder, save_model
+    fs = _features(spark, root)
+    model = fs.stacked.pipeline
+    loaded = load_model(save_model(model, f"{run_folder(spark, 'model')}/stacked"))
+    before = _score_prepared(model, fs.prepared_test).select(
+        "id", F.col("prediction").alias("prediction_before")).dropDuplicates(["id"])
+    after = _score_prepared(loaded, fs.prepared_test).select(
+        "id", F.col("prediction").alias("prediction_after")).dropDuplicates(["id"])
+    return before.join(after, "id", "full")
+
+
+def upsert_submission(spark: SparkSession, root: str) -> DataFrame:
+    """Merge new test predictions into a stored submission table by id."""
+    from couplet.plans.scoring import run_folder
+    from couplet.sources.submission import SubmissionTable
+    fs = _features(spark, root)
+    table = SubmissionTable(spark, run_folder(spark, "submission-table"))
+    table.initialise(fs.tables.sample_submission)
+    batch = fs.stacked_test.select("id", F.col("prediction").alias("scalar_coupling_constant"))
+    table.merge(batch)
+    return table.merge(batch)
+
+
+def end_to_end_submission(spark: SparkSession, root: str) -> DataFrame:
+    """Load, build features, prepare, fit, score, save the model and write
+    the submission; returns the exported rows."""
+    from couplet.plans.pipeline import run
+    return run(spark, root).submission
+
+
+def feature_checkpoint_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared train from the feature store, built once and reused."""
+    fs = _features(spark, root)
+    fs.ensure_prepared()
+    return fs.store.read("prepared_train")
+
+
+def ingest_source_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read the eight source tables with declared schemas, quarantine rows
+    that do not fit and write each as a table."""
+    from couplet.plans.scoring import run_folder
+    from couplet.sources.ingest import ingest
+    from couplet.sources.schemas import SCHEMAS
+    from couplet.sources.tables import table_path
+    run = run_folder(spark, "ingest")
+    return ingest(spark, {t: table_path(root, t) for t in SCHEMAS},
+                  f"{run}/tables", f"{run}/quarantine", fmt="parquet")

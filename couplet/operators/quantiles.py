@@ -29,13 +29,16 @@ def unpivot(df: DataFrame, columns: list[str], name_col: str = "column_name",
 
 
 def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[float], *,
-                    accuracy: int = 10_000, max_groups: int = 100_000) -> DataFrame:
+                    accuracy: int = 10_000, max_groups: int = 100_000,
+                    positions: list[int] | None = None) -> DataFrame:
     """One row per group with a value: ``n`` (non-null values) and ``q_<i>``
     for each probability ``probs[i]``.
 
     Three passes over the values: a sketch, a count below each bracket and
     the exact ranking inside the brackets.  The bracket table (groups times
-    probabilities) is collected and broadcast; ``max_groups`` bounds it."""
+    probabilities) is collected and broadcast; ``max_groups`` bounds it.
+    ``positions`` (0-based ranks, one per probability) pins the order
+    statistic exactly instead of ``p * (n - 1)``."""
     spark = long.sparkSession
     vals = long.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(*groups, value)
     bound = max_groups * len(probs)
@@ -62,7 +65,7 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[
                 if lo is None or hi is None or lo_p == 0.0 or hi_p == 1.0:
                     lo = -float("inf") if lo is None or lo_p == 0.0 else lo
                     hi = float("inf") if hi is None or hi_p == 1.0 else hi
-                h = p * (n - 1)
+                h = positions[i] if positions is not None else p * (n - 1)
                 rows.append((*key, i, float(lo), float(hi), int(h // 1), int(-(-h // 1)),
                              float(h - (h // 1)), n))
         schema = long.select(*groups).schema

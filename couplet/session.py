@@ -35,20 +35,23 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored artefacts.
 
-    Uses the folder already set on the session (``spark.checkpoint.dir`` or
-    the context's checkpoint directory).  Only when none is set, which happens
+    Uses the folder the session names in ``spark.checkpoint.dir`` (or the
+    context's checkpoint directory).  Only when none is set, which happens
     in local runs and tests, a fresh temporary folder is created and set.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-        configured = tempfile.mkdtemp(prefix="couplet-checkpoint-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+    folder = tempfile.mkdtemp(prefix="couplet-checkpoint-")
+    sc.setCheckpointDir(folder)
+    return folder
