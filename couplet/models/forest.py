@@ -25,6 +25,7 @@ dictionaries and are saved as JSON with the model.
 from __future__ import annotations
 
 import heapq
+from concurrent.futures import ThreadPoolExecutor
 import json
 import math
 from dataclasses import dataclass, field, replace
@@ -245,13 +246,15 @@ def _strategy(preset: ForestPreset, n_features: int) -> str:
 
 def fit_forest(data: DataFrame, features: list[str], label: str, preset: ForestPreset, *,
                prediction_col: str = "prediction", id_col: str = "id",
-               oob: bool = True) -> ForestFit:
+               oob: bool = True, parallelism: int = 8) -> ForestFit:
     """Fit ``preset`` on the rows of ``data`` with a non-null ``label``.
 
     ``data`` holds ``id_col``, the feature columns and the label; callers
     should persist it, since every tree reads it.  With ``oob=True`` each
     tree is a separate weighted fit and the out-of-bag R-squared is
-    measured; otherwise one MLlib fit grows all trees."""
+    measured; otherwise one MLlib fit grows all trees.  ``parallelism``
+    trees are fitted at once: each is its own Spark job, and small jobs
+    alone leave the cluster idle."""
     from pyspark.ml.feature import VectorAssembler
     rows = data.where(F.col(label).isNotNull())
     assembled = VectorAssembler(inputCols=features, outputCol="__features",
@@ -262,14 +265,16 @@ def fit_forest(data: DataFrame, features: list[str], label: str, preset: ForestP
     trees: list[dict] = []
     oob = oob and preset.bootstrap
     if oob:
-        for t in range(preset.trees):
+        def one_tree(t: int) -> dict:
             sample = assembled.withColumn("__w", bootstrap_weight(id_col, t, preset.seed)) \
                 .where(F.col("__w") > 0)
             rf = RandomForestRegressor(
                 featuresCol="__features", labelCol="__label", weightCol="__w", numTrees=1,
                 bootstrap=False, maxDepth=depth, featureSubsetStrategy=strategy,
                 seed=preset.seed + t, maxBins=preset.max_bins, subsamplingRate=1.0)
-            trees += [prune(tr, preset.max_leaves) for tr in tree_dicts(rf.fit(sample))]
+            return prune(tree_dicts(rf.fit(sample))[0], preset.max_leaves)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            trees = list(pool.map(one_tree, range(preset.trees)))
     else:
         rf = RandomForestRegressor(
             featuresCol="__features", labelCol="__label", numTrees=preset.trees,
@@ -298,13 +303,13 @@ def oob_score(rows: DataFrame, model: ForestModel, preset: ForestPreset,
         total = total + F.when(out, tree_expression(tree, feats)).otherwise(F.lit(0.0))
         votes = votes + F.when(out, F.lit(1)).otherwise(F.lit(0))
     scored = rows.select(F.col(label).alias("y"), total.alias("s"), votes.alias("k"))
-    oob = scored.where(F.col("k") > 0).select("y", (F.col("s") / F.col("k")).alias("p"))
-    row = scored.agg(F.count(F.lit(1)).alias("n")).collect()[0]
-    stats = oob.agg(F.count(F.lit(1)).alias("m"), F.sum((F.col("y") - F.col("p")) ** 2).alias("sse"),
-                    F.avg("y").alias("ybar")).collect()[0]
-    sst = oob.agg(F.sum((F.col("y") - F.lit(stats["ybar"] or 0.0)) ** 2).alias("sst")).collect()[0]
-    n, m = row["n"], stats["m"]
+    in_oob = F.col("k") > 0
+    y = F.when(in_oob, F.col("y"))
+    err = F.when(in_oob, F.col("y") - F.col("s") / F.col("k"))
+    r = scored.agg(F.count(F.lit(1)).alias("n"), F.count(y).alias("m"),
+                   F.sum(err * err).alias("sse"), F.var_pop(y).alias("var")).collect()[0]
+    n, m = r["n"], r["m"]
     r2 = None
-    if m and sst["sst"]:
-        r2 = 1.0 - stats["sse"] / sst["sst"]
+    if m and r["var"]:
+        r2 = 1.0 - r["sse"] / (r["var"] * m)
     return {"rows": n, "oob_rows": m, "coverage": (m / n) if n else None, "oob_r2": r2}

@@ -70,7 +70,9 @@ class FeatureSet:
         return feat.pair_features(self.loaded_test, key_source=self.tables.test)
 
     def _build_prepared(self) -> None:
-        preparation = prep.fit_preparation(self.train_features, self.test_features)
+        train_features = self.train_features.persist(StorageLevel.MEMORY_AND_DISK)
+        preparation = prep.fit_preparation(train_features, self.test_features,
+                                           self.tables.train, self.tables.test)
 
         def save_stages(attempt: str) -> dict:
             path = f"{attempt}/preparation"
@@ -78,9 +80,10 @@ class FeatureSet:
             return {"preparation": path}
 
         self.store.build(self.fingerprint, {
-            "prepared_train": preparation.inputs(self.train_features),
+            "prepared_train": preparation.inputs(train_features),
             "prepared_test": preparation.inputs(self.test_features),
         }, before_marker=save_stages)
+        train_features.unpersist()
 
     def ensure_prepared(self) -> bool:
         """Build the store unless a complete one exists; True if it was built."""
@@ -133,11 +136,9 @@ class FeatureSet:
     def stacked_test(self) -> DataFrame:
         """Test rows through the fitted pipeline after the preparation
         stages (scaled inputs, component predictions, final prediction)."""
-        fit = self.stacked
-        out = self.scaled_test
-        for stage in fit.pipeline.stages[4:]:
-            out = stage.transform(out)
-        return out.persist(StorageLevel.MEMORY_AND_DISK)
+        from couplet.models.stacking import score_scaled
+        return score_scaled(self.stacked.pipeline, self.scaled_test).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def saved_model_path(self) -> str:

@@ -18,6 +18,7 @@ projections only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -70,21 +71,40 @@ def fit_stacked(scaled_train: DataFrame, front_stages: list,
     presets = {**PRESETS, **(presets or {})}
     rows = (scaled_train.select("id", *MODEL_INPUTS, TARGET, *COMPONENTS)
             .dropDuplicates(["id"]).persist(StorageLevel.MEMORY_AND_DISK))
-    fits: dict[str, ForestFit] = {}
-    for c in COMPONENTS:
-        fits[c] = fit_forest(rows, MODEL_INPUTS, c, presets[c], prediction_col=f"{c}_pred",
-                             oob=oob)
+    def component(c: str) -> ForestFit:
+        return fit_forest(rows, MODEL_INPUTS, c, presets[c], prediction_col=f"{c}_pred", oob=oob)
+    with ThreadPoolExecutor(max_workers=len(COMPONENTS)) as pool:
+        fits: dict[str, ForestFit] = dict(zip(COMPONENTS, pool.map(component, COMPONENTS)))
     stacked = rows
     for c in COMPONENTS:
         stacked = fits[c].model.transform(stacked)
     rescaler = Standardizer(inputCols=STACKED_INPUTS).fit(stacked)
-    final_inputs = rescaler.transform(stacked).persist(StorageLevel.MEMORY_AND_DISK)
-    fits["final"] = fit_forest(final_inputs, STACKED_INPUTS, TARGET, presets["final"],
+    raw = {f"__raw_{p}": F.col(p) for p in PREDICTIONS}
+    final_inputs = rescaler.transform(stacked.withColumns(raw)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    fits["final"] = fit_forest(final_inputs.drop(*raw), STACKED_INPUTS, TARGET, presets["final"],
                                prediction_col="prediction", oob=oob)
     pipeline = PipelineModel(stages=[*front_stages, *[fits[c].model for c in COMPONENTS],
                                      rescaler, fits["final"].model])
-    scored = fits["final"].model.transform(final_inputs)
-    return StackedFit(pipeline, fits, scored, final_inputs, {"rescaler": rescaler})
+    scored = _with_raw_predictions(fits["final"].model.transform(final_inputs))
+    return StackedFit(pipeline, fits, scored, final_inputs.drop(*raw), {"rescaler": rescaler})
+
+
+def _with_raw_predictions(df: DataFrame) -> DataFrame:
+    """Swap the re-scaled component predictions for the raw ones."""
+    return df.drop(*PREDICTIONS).withColumnsRenamed({f"__raw_{p}": p for p in PREDICTIONS})
+
+
+def score_scaled(pipeline: PipelineModel, scaled: DataFrame) -> DataFrame:
+    """Rows already median-filled and scaled, with the raw component
+    predictions ``fc_pred`` .. ``dso_pred`` and the final ``prediction``."""
+    stages = pipeline.stages
+    out = scaled
+    for stage in stages[4:8]:
+        out = stage.transform(out)
+    out = out.withColumns({f"__raw_{p}": F.col(p) for p in PREDICTIONS})
+    out = stages[9].transform(stages[8].transform(out))
+    return _with_raw_predictions(out)
 
 
 def fit_report(fit: StackedFit) -> DataFrame:

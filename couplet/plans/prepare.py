@@ -63,8 +63,13 @@ class Preparation:
         return [self.encoder, self.fill]
 
 
-def fit_preparation(train_features: DataFrame, test_features: DataFrame) -> Preparation:
-    encoder = fit_type_encoder(train_features, test_features)
+def fit_preparation(train_features: DataFrame, test_features: DataFrame,
+                    train_pairs: DataFrame | None = None,
+                    test_pairs: DataFrame | None = None) -> Preparation:
+    """Fit codes (on the raw pair tables when given: joins add rows, never
+    types) and fill values (on train features)."""
+    encoder = fit_type_encoder(train_pairs if train_pairs is not None else train_features,
+                               test_pairs if test_pairs is not None else test_features)
     encoded = encoder.transform(train_features).select(*MODEL_INPUTS)
     fill = MaxFill(inputCols=MODEL_INPUTS).fit(encoded)
     return Preparation(encoder, fill)
