@@ -3,6 +3,7 @@ fixed per-type baseline."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 from pyspark import StorageLevel
@@ -44,15 +45,15 @@ def contiguous_folds(ids: DataFrame, k: int = 3, id_col: str = "id") -> DataFram
     return distinct.select(id_col, fold.cast("int").alias("fold"))
 
 
-def kfold_rmse(rows: DataFrame, features: list[str], label: str, preset: ForestPreset,
-               k: int = 3, id_col: str = "id") -> DataFrame:
-    """Per fold: rows, RMSE of the preset fitted on the other folds, and the
-    mean and population deviation of the fold RMSEs on every row.
-
-    ``rows`` holds one row per id; ids with a null label are not used."""
+def fold_data(rows: DataFrame, label: str, k: int = 3, id_col: str = "id") -> DataFrame:
+    """Rows with a non-null label and their contiguous fold, persisted."""
     labelled = rows.where(F.col(label).isNotNull())
     folds = contiguous_folds(labelled.select(id_col), k, id_col)
-    data = labelled.join(folds, id_col).persist(StorageLevel.MEMORY_AND_DISK)
+    return labelled.join(folds, id_col).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _fold_scores(data: DataFrame, features: list[str], label: str, preset: ForestPreset,
+                 k: int) -> list[tuple]:
     results = []
     for f in range(k):
         train = data.where(F.col("fold") != f)
@@ -65,14 +66,29 @@ def kfold_rmse(rows: DataFrame, features: list[str], label: str, preset: ForestP
         err = F.col(label) - F.col("__p")
         rmse = model.transform(held).agg(F.sqrt(F.avg(err * err))).collect()[0][0]
         results.append((f, n_held, rmse))
-    data.unpersist()
+    return results
+
+
+def _summary(results: list[tuple]) -> tuple:
     scores = [r for _, _, r in results if r is not None]
     mean = sum(scores) / len(scores) if scores else None
     std = (sum((s - mean) ** 2 for s in scores) / len(scores)) ** 0.5 if scores else None
-    spark = rows.sparkSession
-    return spark.createDataFrame([(f, n, r, mean, std) for f, n, r in results],
-                                 "fold int, rows long, rmse double, mean_rmse double, "
-                                 "std_rmse double")
+    return mean, std
+
+
+def kfold_rmse(rows: DataFrame, features: list[str], label: str, preset: ForestPreset,
+               k: int = 3, id_col: str = "id") -> DataFrame:
+    """Per fold: rows, RMSE of the preset fitted on the other folds, and the
+    mean and population deviation of the fold RMSEs on every row.
+
+    ``rows`` holds one row per id; ids with a null label are not used."""
+    data = fold_data(rows, label, k, id_col)
+    results = _fold_scores(data, features, label, preset, k)
+    data.unpersist()
+    mean, std = _summary(results)
+    return rows.sparkSession.createDataFrame(
+        [(f, n, r, mean, std) for f, n, r in results],
+        "fold int, rows long, rmse double, mean_rmse double, std_rmse double")
 
 
 def grid_candidates(trees=(30, 40), features=(8, 16), depths=(2, 6)) -> list[tuple]:
@@ -86,19 +102,26 @@ def grid_candidates(trees=(30, 40), features=(8, 16), depths=(2, 6)) -> list[tup
 
 
 def grid_search(rows: DataFrame, features: list[str], label: str, base: ForestPreset,
-                candidates: list[tuple] | None = None, k: int = 3) -> DataFrame:
+                candidates: list[tuple] | None = None, k: int = 3,
+                parallelism: int = 6) -> DataFrame:
     """Mean k-fold RMSE of each candidate (trees, features per split, depth);
-    unset settings take ``base``.  Ranked from the lowest mean RMSE."""
+    unset settings take ``base``.  Ranked from the lowest mean RMSE.
+
+    Folds are assigned once; ``parallelism`` candidates are fitted at once."""
     candidates = candidates or grid_candidates()
-    spark = rows.sparkSession
-    results = []
-    for trees, feats, depth in candidates:
+    data = fold_data(rows, label, k)
+
+    def score(candidate: tuple) -> tuple:
+        trees, feats, depth = candidate
         preset = base.with_(trees=trees, features_per_split=None if feats is None else str(feats),
                             max_depth=depth)
-        scores = kfold_rmse(rows, features, label, preset, k).collect()
-        results.append((trees, feats, depth, scores[0]["mean_rmse"]))
-    df = spark.createDataFrame(results, "trees int, max_features int, max_depth int, "
-                                        "mean_rmse double")
+        return (trees, feats, depth, _summary(_fold_scores(data, features, label, preset, k))[0])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(score, candidates))
+    data.unpersist()
+    df = rows.sparkSession.createDataFrame(results, "trees int, max_features int, max_depth int, "
+                                                    "mean_rmse double")
     w = Window.orderBy(F.col("mean_rmse").asc_nulls_last(), "trees", "max_features", "max_depth")
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
