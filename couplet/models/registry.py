@@ -26,6 +26,9 @@ from couplet.sources.store import TableStore, input_fingerprint
 from couplet.sources.tables import Tables, table_path
 
 FEATURE_INPUTS = ["train", "test", "structures", "scalar_coupling_contributions"]
+# Part of the store fingerprint: change it whenever the prepared tables'
+# definition changes, so stores written by older code are rebuilt.
+STORE_FORMAT = "prepared-tables-2"
 
 _SHARED: dict[tuple[str, str], "FeatureSet"] = {}
 
@@ -47,7 +50,7 @@ class FeatureSet:
         self.tables = Tables(spark, self.root)
         base = store_root or f"{checkpoint_dir(spark).rstrip('/')}/couplet"
         self.fingerprint = input_fingerprint(
-            spark, [table_path(self.root, t) for t in FEATURE_INPUTS])
+            spark, [table_path(self.root, t) for t in FEATURE_INPUTS], salt=STORE_FORMAT)
         self.store = TableStore(spark, f"{base}/features-{self.fingerprint[:16]}")
         self.model_root = f"{base}/models-{self.fingerprint[:16]}"
 

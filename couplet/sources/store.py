@@ -48,9 +48,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of the input files' names, sizes and modification times."""
-    parts = []
+def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
+    """Hash of the input files' names, sizes and modification times (and
+    ``salt``, a version of what is built from them)."""
+    parts = [salt]
     for path in sorted(paths):
         fs, p = _fs(spark, path)
         if not fs.exists(p):
