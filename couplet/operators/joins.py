@@ -13,8 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from couplet.operators.skew import estimate_hot_keys, salted_left_join
 from couplet.sources.schemas import PAIR_KEYS
 
+
+def skew_safe_left_join(left: DataFrame, right: DataFrame, keys: list[str],
+                        key_source: DataFrame | None = None, rows_per_task: int = 1_000_000,
+                        max_hot_keys: int = 10_000, sample_fraction: float = 0.01) -> DataFrame:
+    """Left join whose hot keys (estimated from a sample of ``key_source``,
+    default ``left``) are spread over several tasks; equals a plain left
+    join, with the columns of ``left`` then the non-key columns of ``right``."""
+    source = key_source if key_source is not None else left
+    hot = estimate_hot_keys(source, keys, rows_per_task=rows_per_task,
+                            max_hot_keys=max_hot_keys, sample_fraction=sample_fraction)
+    return salted_left_join(left, right, keys, hot=hot)
+
 COMPONENTS = ("fc", "sd", "pso", "dso")
 ATOM_FIELDS = ("atom", "x", "y", "z")
 
@@ -24,29 +37,33 @@ def attach_contributions(pairs: DataFrame, contributions: DataFrame,
                          components: tuple[str, ...] = COMPONENTS) -> DataFrame:
     """Left-join the target components onto each pair by all four pair keys."""
     right = contributions.select(*keys, *components)
-    joined = pairs.join(right, list(keys), "left")
+    joined = skew_safe_left_join(pairs, right, list(keys))
     return joined.select(*pairs.columns, *components)
 
 
 def attach_endpoint(pairs: DataFrame, structures: DataFrame, endpoint: int,
                     group: str = "molecule_name", index_prefix: str = "atom_index_",
-                    fields: tuple[str, ...] = ATOM_FIELDS) -> DataFrame:
+                    fields: tuple[str, ...] = ATOM_FIELDS,
+                    key_source: DataFrame | None = None) -> DataFrame:
     """Attach one endpoint's attributes, suffixed ``_<endpoint>``.
 
     The lookup key ``atom_index`` is dropped and ``atom, x, y, z`` become
-    ``atom_i, x_i, y_i, z_i``."""
+    ``atom_i, x_i, y_i, z_i``.  An atom shared by very many pairs is a hot
+    key of this join and is salted."""
     key = f"{index_prefix}{endpoint}"
     right = structures.select(
         F.col(group), F.col("atom_index").alias(key),
         *[F.col(f).alias(f"{f}_{endpoint}") for f in fields])
-    joined = pairs.join(right, [group, key], "left")
+    joined = skew_safe_left_join(pairs, right, [group, key], key_source=key_source)
     return joined.select(*pairs.columns, *[f"{f}_{endpoint}" for f in fields])
 
 
 def attach_endpoints(pairs: DataFrame, structures: DataFrame,
                      group: str = "molecule_name") -> DataFrame:
-    """Attach element and coordinates of both atoms of each pair."""
-    return attach_endpoint(attach_endpoint(pairs, structures, 0, group), structures, 1, group)
+    """Attach element and coordinates of both atoms of each pair.  Hot atom
+    keys of both joins are estimated from the pairs as given."""
+    first = attach_endpoint(pairs, structures, 0, group, key_source=pairs)
+    return attach_endpoint(first, structures, 1, group, key_source=pairs)
 
 
 def load_train_pairs(train: DataFrame, contributions: DataFrame,

@@ -51,3 +51,18 @@ def test_salted_join_equals_plain_join(spark):
     plain = left.join(right, "k", "left").select("id", "k", "v")
     assert_same_rows(to_pandas(salted), to_pandas(plain))
     assert "BroadcastExchange" in _plan(salted)
+
+
+def test_forced_salting_of_endpoint_join_keeps_rows(spark, data_dir):
+    """Every atom key counted as hot: repeated atom rows still multiply and
+    missing atoms still give nulls, exactly as a plain left join."""
+    from couplet.operators.joins import skew_safe_left_join
+    root = f"{data_dir}/odd"
+    pairs = spark.read.parquet(f"{root}/train.parquet")
+    atoms = spark.read.parquet(f"{root}/structures.parquet").selectExpr(
+        "molecule_name", "atom_index AS atom_index_0", "x AS x_0")
+    salted = skew_safe_left_join(pairs, atoms, ["molecule_name", "atom_index_0"],
+                                 rows_per_task=1, sample_fraction=1.0)
+    plain = pairs.join(atoms, ["molecule_name", "atom_index_0"], "left").select(
+        *pairs.columns, "x_0")
+    assert_same_rows(to_pandas(salted), to_pandas(plain))
