@@ -4,9 +4,10 @@ One molecule (or any key) may hold a large share of all rows.  A plain
 shuffle join sends that whole group to one task.  Here the few hot keys are
 estimated from a sample of the rows (a narrow operation; only the sample is
 aggregated), capped at ``max_hot_keys`` so the table is small by
-construction, and broadcast.  Rows of a hot key are spread over
+construction, collected and broadcast.  Rows of a hot key are spread over
 ``ceil(rows / rows_per_task)`` salt buckets and the right-side rows of that
-key are copied once per bucket.  Cold keys keep salt 0 and join as usual.
+key are copied once per bucket.  Cold keys keep salt 0 and join as usual;
+when no key is hot the join is a plain one.
 
 The hot table may be keyed by a prefix of the join keys (for example the
 molecule and coupling type of a cell keyed by molecule, type and element),
@@ -65,12 +66,15 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], *,
 
     ``hot`` (from :func:`estimate_hot_keys`, keyed by a prefix of ``keys``
     plus ``__buckets``) names the keys whose rows are spread over several
-    tasks.  The result has the columns of ``left`` followed by the non-key
-    columns of ``right``."""
+    tasks.  Its rows are collected first (the table is bounded by its
+    limit); with no hot key the join is planned as a plain join.  The
+    result has the columns of ``left`` followed by the non-key columns of
+    ``right``."""
     value_cols = [c for c in right.columns if c not in keys]
     right_names = [f"__key_{i}" for i in range(len(keys))]
     right_r = right.select(*[F.col(k).alias(r) for k, r in zip(keys, right_names)], *value_cols)
-    if hot is None:
+    hot_rows = hot.collect() if hot is not None else []
+    if not hot_rows:
         joined = left.alias("a").join(right_r.alias("b"),
                                       _key_match("a", "b", keys, right_names, null_safe), "left")
         return joined.select(*[F.col(f"a.`{c}`") for c in left.columns],
@@ -79,11 +83,15 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], *,
     prefix = [c for c in hot.columns if c != BUCKETS]
     if prefix != keys[:len(prefix)]:
         raise ValueError(f"hot keys {prefix} are not a prefix of the join keys {keys}")
+    spark = left.sparkSession
     hot_names = [f"__hot_{i}" for i in range(len(prefix))]
-    hot = F.broadcast(hot.select(*[F.col(k).alias(h) for k, h in zip(prefix, hot_names)],
-                                 F.col(BUCKETS)))
+    hot_df = spark.createDataFrame(hot_rows, hot.schema).select(
+        *[F.col(k).alias(h) for k, h in zip(prefix, hot_names)], F.col(BUCKETS))
+    hot_b = F.broadcast(hot_df)
+    salts = F.broadcast(hot_df.select(
+        *hot_names, F.explode(F.sequence(F.lit(0), F.col(BUCKETS) - 1)).alias(SALT)))
 
-    left_h = left.alias("l").join(hot.alias("h"),
+    left_h = left.alias("l").join(hot_b.alias("h"),
                                   _key_match("l", "h", prefix, hot_names, null_safe), "left")
     row_hash = F.xxhash64(*[F.col(f"l.`{c}`") for c in left.columns], F.spark_partition_id())
     left_s = left_h.select(
@@ -91,12 +99,10 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], *,
         F.coalesce(F.pmod(row_hash, F.col(f"h.{BUCKETS}")).cast("int"), F.lit(0)).alias(SALT))
 
     right_h = right_r.alias("r").join(
-        hot.alias("h"), _key_match("r", "h", right_names[:len(prefix)], hot_names, null_safe),
+        salts.alias("h"), _key_match("r", "h", right_names[:len(prefix)], hot_names, null_safe),
         "left")
-    right_s = right_h.select(
-        *[F.col(f"r.`{c}`") for c in right_names + value_cols],
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col(f"h.{BUCKETS}"), F.lit(1)) - 1))
-        .alias(SALT))
+    right_s = right_h.select(*[F.col(f"r.`{c}`") for c in right_names + value_cols],
+                             F.coalesce(F.col(f"h.{SALT}"), F.lit(0)).alias(SALT))
 
     cond = _key_match("a", "b", keys, right_names, null_safe) & (
         F.col(f"a.{SALT}") == F.col(f"b.{SALT}"))
