@@ -1,7 +1,8 @@
 """Equal-width histograms with every bin present.
 
-Bounds come from one min / max aggregate; counting is a pre-aggregated
-``groupBy`` on the bin number, so no value travels.  The maximum falls in
+Bounds come from one min / max aggregate (one row per group, joined back
+by the planner's choice); counting is a pre-aggregated ``groupBy`` on the
+bin number, so no value travels.  The maximum falls in
 the last bin, and a column whose minimum equals its maximum puts every
 value in bin 0.  Empty bins are filled in from a generated range of bin
 numbers joined to the (small) counts.
@@ -22,7 +23,7 @@ def histograms(long: DataFrame, group: str, value: str, bins: int) -> DataFrame:
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
         F.least(F.floor((F.col(value) - F.col("lo")) / width), F.lit(bins - 1))).cast("int")
-    counts = (vals.join(F.broadcast(bounds), group)
+    counts = (vals.join(bounds, group)
               .groupBy(group, b.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
     grid = bounds.select(group, "lo", "hi",
                          F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))

@@ -96,6 +96,6 @@ def missing_endpoints(pairs: DataFrame, structures: DataFrame,
         key = f"atom_index_{i}"
         present = atoms.select(F.col(group), F.col("atom_index").alias(key),
                                F.lit(True).alias(f"_present_{i}"))
-        out = out.join(present, [group, key], "left")
+        out = skew_safe_left_join(out, present, [group, key], key_source=pairs)
         out = out.withColumn(f"missing_{i}", F.col(f"_present_{i}").isNull()).drop(f"_present_{i}")
     return out.select(*pairs.columns, "missing_0", "missing_1")

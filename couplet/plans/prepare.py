@@ -154,3 +154,17 @@ def principal_components(scaled_train: DataFrame, cols=MODEL_INPUTS, variance: f
     table = _spark().createDataFrame(
         rows[:keep], "component int, explained_variance_ratio double, cumulative_ratio double")
     return table, kept
+
+
+def project_components(pca_model, scaled: DataFrame, cols=MODEL_INPUTS,
+                       keep: list[str] | None = None) -> DataFrame:
+    """Rows projected onto the kept principal components: ``keep`` columns
+    plus ``pc_1`` .. ``pc_k`` (signs of components are arbitrary)."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+    keep = keep or ["id"]
+    vec = VectorAssembler(inputCols=list(cols), outputCol="__features",
+                          handleInvalid="keep").transform(scaled)
+    out = pca_model.transform(vec).withColumn("__pc", vector_to_array("components"))
+    k = pca_model.getK()
+    return out.select(*keep, *[F.col("__pc")[i].alias(f"pc_{i + 1}") for i in range(k)])
