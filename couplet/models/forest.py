@@ -244,51 +244,85 @@ def _strategy(preset: ForestPreset, n_features: int) -> str:
     return s
 
 
-def fit_forest(data: DataFrame, features: list[str], label: str, preset: ForestPreset, *,
-               prediction_col: str = "prediction", id_col: str = "id",
-               oob: bool = True, parallelism: int = 8) -> ForestFit:
-    """Fit ``preset`` on the rows of ``data`` with a non-null ``label``.
-
-    ``data`` holds ``id_col``, the feature columns and the label; callers
-    should persist it, since every tree reads it.  With ``oob=True`` each
-    tree is a separate weighted fit and the out-of-bag R-squared is
-    measured; otherwise one MLlib fit grows all trees.  ``parallelism``
-    trees are fitted at once: each is its own Spark job, and small jobs
-    alone leave the cluster idle."""
+@dataclass(frozen=True)
+class ForestSpec:
+    """What one forest learns: its inputs, label, preset and output column."""
+
+    features: tuple[str, ...]
+    label: str
+    preset: ForestPreset
+    prediction_col: str = "prediction"
+
+
+def fit_forests(data: DataFrame, specs: list[ForestSpec], *, id_col: str = "id",
+                oob: bool = True, parallelism: int = 8) -> list[ForestFit]:
+    """Fit several forests on the same rows, sharing one pool of tree fits.
+
+    ``data`` holds ``id_col``, the feature columns and the labels; callers
+    should persist it, since every tree reads it.  Each forest uses the rows
+    with a non-null label.  With ``oob=True`` each tree is a separate
+    weighted fit and the out-of-bag R-squared is measured; otherwise one
+    MLlib fit grows a whole forest.  At most ``parallelism`` fits run at
+    once across all forests: each fit is a few small Spark jobs, and one
+    at a time would leave the cluster idle, while too many only queue."""
     from pyspark.ml.feature import VectorAssembler
-    rows = data.where(F.col(label).isNotNull())
-    assembled = VectorAssembler(inputCols=features, outputCol="__features",
-                                handleInvalid="keep").transform(rows).select(
-        id_col, "__features", F.col(label).alias("__label"))
-    strategy = _strategy(preset, len(features))
-    depth = preset.fit_depth()
-    trees: list[dict] = []
-    oob = oob and preset.bootstrap
-    if oob:
-        def one_tree(t: int) -> dict:
-            sample = assembled.withColumn("__w", bootstrap_weight(id_col, t, preset.seed)) \
-                .where(F.col("__w") > 0)
+    plans = []
+    for spec in specs:
+        rows = data.where(F.col(spec.label).isNotNull())
+        assembled = VectorAssembler(inputCols=list(spec.features), outputCol="__features",
+                                    handleInvalid="keep").transform(rows).select(
+            id_col, "__features", F.col(spec.label).alias("__label"))
+        use_oob = oob and spec.preset.bootstrap
+        plans.append((rows, assembled, _strategy(spec.preset, len(spec.features)),
+                      spec.preset.fit_depth(), use_oob))
+
+    def fit_one(task: tuple[int, int | None]) -> list[dict]:
+        i, t = task
+        preset = specs[i].preset
+        _, assembled, strategy, depth, _ = plans[i]
+        if t is None:
             rf = RandomForestRegressor(
-                featuresCol="__features", labelCol="__label", weightCol="__w", numTrees=1,
-                bootstrap=False, maxDepth=depth, featureSubsetStrategy=strategy,
-                seed=preset.seed + t, maxBins=preset.max_bins, subsamplingRate=1.0)
-            return prune(tree_dicts(rf.fit(sample))[0], preset.max_leaves)
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            trees = list(pool.map(one_tree, range(preset.trees)))
-    else:
+                featuresCol="__features", labelCol="__label", numTrees=preset.trees,
+                bootstrap=preset.bootstrap, maxDepth=depth, featureSubsetStrategy=strategy,
+                seed=preset.seed, maxBins=preset.max_bins, subsamplingRate=1.0)
+            return [prune(tr, preset.max_leaves) for tr in tree_dicts(rf.fit(assembled))]
+        sample = assembled.withColumn("__w", bootstrap_weight(id_col, t, preset.seed)) \
+            .where(F.col("__w") > 0)
         rf = RandomForestRegressor(
-            featuresCol="__features", labelCol="__label", numTrees=preset.trees,
-            bootstrap=preset.bootstrap, maxDepth=depth, featureSubsetStrategy=strategy,
-            seed=preset.seed, maxBins=preset.max_bins, subsamplingRate=1.0)
-        trees = [prune(tr, preset.max_leaves) for tr in tree_dicts(rf.fit(assembled))]
-    model = ForestModel(features, prediction_col, label, trees)
-    fit = ForestFit(model, preset)
-    if oob:
-        fit.oob = oob_score(rows, model, preset, id_col)
-        fit.rows_fitted = fit.oob["rows"]
-    else:
-        fit.rows_fitted = rows.count()
-    return fit
+            featuresCol="__features", labelCol="__label", weightCol="__w", numTrees=1,
+            bootstrap=False, maxDepth=depth, featureSubsetStrategy=strategy,
+            seed=preset.seed + t, maxBins=preset.max_bins, subsamplingRate=1.0)
+        return [prune(tree_dicts(rf.fit(sample))[0], preset.max_leaves)]
+
+    tasks = [(i, t) for i, spec in enumerate(specs)
+             for t in (range(spec.preset.trees) if plans[i][4] else [None])]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        grown = list(pool.map(fit_one, tasks))
+        trees: list[list[dict]] = [[] for _ in specs]
+        for (i, _), part in zip(tasks, grown):
+            trees[i].extend(part)
+        models = [ForestModel(list(spec.features), spec.prediction_col, spec.label, trees[i])
+                  for i, spec in enumerate(specs)]
+
+        def measure(i: int) -> ForestFit:
+            rows, _, _, _, use_oob = plans[i]
+            fit = ForestFit(models[i], specs[i].preset)
+            if use_oob:
+                fit.oob = oob_score(rows, models[i], specs[i].preset, id_col)
+                fit.rows_fitted = fit.oob["rows"]
+            else:
+                fit.rows_fitted = rows.count()
+            return fit
+
+        return list(pool.map(measure, range(len(specs))))
+
+
+def fit_forest(data: DataFrame, features: list[str], label: str, preset: ForestPreset, *,
+               prediction_col: str = "prediction", id_col: str = "id",
+               oob: bool = True, parallelism: int = 8) -> ForestFit:
+    """Fit one forest; see :func:`fit_forests`."""
+    spec = ForestSpec(tuple(features), label, preset, prediction_col)
+    return fit_forests(data, [spec], id_col=id_col, oob=oob, parallelism=parallelism)[0]
 
 
 def oob_score(rows: DataFrame, model: ForestModel, preset: ForestPreset,

@@ -18,7 +18,6 @@ projections only.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -26,7 +25,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from couplet.models.forest import ForestFit, ForestPreset, fit_forest
+from couplet.models.forest import ForestFit, ForestPreset, ForestSpec, fit_forest, fit_forests
 from couplet.models.stages import Standardizer
 from couplet.plans.features import MODEL_INPUTS, TARGET
 
@@ -71,10 +70,8 @@ def fit_stacked(scaled_train: DataFrame, front_stages: list,
     presets = {**PRESETS, **(presets or {})}
     rows = (scaled_train.select("id", *MODEL_INPUTS, TARGET, *COMPONENTS)
             .dropDuplicates(["id"]).persist(StorageLevel.MEMORY_AND_DISK))
-    def component(c: str) -> ForestFit:
-        return fit_forest(rows, MODEL_INPUTS, c, presets[c], prediction_col=f"{c}_pred", oob=oob)
-    with ThreadPoolExecutor(max_workers=len(COMPONENTS)) as pool:
-        fits: dict[str, ForestFit] = dict(zip(COMPONENTS, pool.map(component, COMPONENTS)))
+    specs = [ForestSpec(tuple(MODEL_INPUTS), c, presets[c], f"{c}_pred") for c in COMPONENTS]
+    fits: dict[str, ForestFit] = dict(zip(COMPONENTS, fit_forests(rows, specs, oob=oob)))
     stacked = rows
     for c in COMPONENTS:
         stacked = fits[c].model.transform(stacked)
