@@ -498,3 +498,13 @@ def ingest_source_files(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "ingest")
     return ingest(spark, {t: table_path(root, t) for t in SCHEMAS},
                   f"{run}/tables", f"{run}/quarantine", fmt="parquet")
+
+
+def preview_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The first five loaded pairs of each split in id order, with distance."""
+    from couplet.plans.profile import preview
+    cols = ["id", "molecule_name", "atom_index_0", "atom_index_1", "type", "dist"]
+    tr = preview(feat.with_distance(loaded_train(spark, root)).select(*cols))
+    te = preview(feat.with_distance(loaded_test(spark, root)).select(*cols))
+    return (tr.select(F.lit("train").alias("split"), *cols)
+            .unionByName(te.select(F.lit("test").alias("split"), *cols)))

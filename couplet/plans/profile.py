@@ -145,3 +145,8 @@ def molecule_summary(structures: DataFrame, train_dist: DataFrame, test_dist: Da
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                         for c in ("atoms", "hydrogens", "train_pairs", "test_pairs")],
                       "mean_dist")
+
+
+def preview(df: DataFrame, n: int = 5, order: tuple[str, ...] = ("id",)) -> DataFrame:
+    """The first ``n`` rows in key order (a distributed top-n, never a full sort)."""
+    return df.orderBy(*order).limit(n)
