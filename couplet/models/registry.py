@@ -44,7 +44,11 @@ class FeatureSet:
     """Pair features, prepared inputs, fitted scaling and the stacked model
     for the tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, store_root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, store_root: str | None = None,
+                 oob: bool = True):
+        """``oob=False`` fits each forest in one MLlib call and skips the
+        out-of-bag scores: about eight times fewer tree fits."""
+        self.oob = oob
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = Tables(spark, self.root)
@@ -133,7 +137,7 @@ class FeatureSet:
     def stacked(self):
         from couplet.models.stacking import fit_stacked
         front = [*self.preparation.as_stages(), self.imputer, self.scaler]
-        return fit_stacked(self.scaled_train, front)
+        return fit_stacked(self.scaled_train, front, oob=self.oob)
 
     @cached_property
     def stacked_test(self) -> DataFrame:
