@@ -508,3 +508,11 @@ def preview_pairs(spark: SparkSession, root: str) -> DataFrame:
     te = preview(feat.with_distance(loaded_test(spark, root)).select(*cols))
     return (tr.select(F.lit("train").alias("split"), *cols)
             .unionByName(te.select(F.lit("test").alias("split"), *cols)))
+
+
+def training_error_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Final model's in-sample MAE and log MAE per coupling type, and their
+    mean over types."""
+    from couplet.models.stacking import errors_by_type
+    fs = _features(spark, root)
+    return errors_by_type(fs.stacked, fs.tables.train)

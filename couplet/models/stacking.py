@@ -163,3 +163,23 @@ def important_features(importance: DataFrame, threshold: float = 1.5, keep: int
     kept = importance.where(F.col("importance") > threshold).orderBy(order, "feature").limit(keep)
     w = Window.orderBy(order, F.col("feature"))
     return kept.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")
+
+
+def errors_by_type(fit: StackedFit, train: DataFrame, floor: float = 1e-9) -> DataFrame:
+    """Final model's in-sample error per coupling type: rows, MAE and log
+    MAE; an 'ALL' row holds all rows, the overall MAE and the mean of the
+    per-type log MAE (each type weighs the same, however common).
+
+    ``train`` supplies each id's type; one aggregate, no skewed join (ids
+    are unique on both sides)."""
+    types = train.select("id", "type").dropDuplicates(["id"])
+    scored = fit.train_scored.where(F.col(TARGET).isNotNull()).select(
+        "id", F.abs(F.col(TARGET) - F.col("prediction")).alias("err"))
+    per = scored.join(types, "id").groupBy("type").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("err").alias("mae"))
+    per = per.select("type", "rows", "mae",
+                     F.log(F.greatest(F.col("mae"), F.lit(floor))).alias("log_mae"))
+    overall = per.agg(F.lit("ALL").alias("type"), F.sum("rows").alias("rows"),
+                      (F.sum(F.col("mae") * F.col("rows")) / F.sum("rows")).alias("mae"),
+                      F.avg("log_mae").alias("log_mae"))
+    return per.unionByName(overall).select("type", F.col("rows").cast("long"), "mae", "log_mae")

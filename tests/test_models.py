@@ -122,3 +122,14 @@ def test_submission_covers_every_template_id(spark, data_dir):
     test_ids = spark.read.parquet(f"{root}/test.parquet").select("id").distinct()
     missing = out.join(test_ids, "id", "left_anti")
     assert missing.where(F.col("scalar_coupling_constant").isNotNull()).count() == 0
+
+
+def test_errors_by_type_average_log_mae_over_types(fitted):
+    import math
+    from couplet.models.stacking import errors_by_type
+    fs, fit = fitted
+    rows = {r.type: r for r in errors_by_type(fit, fs.tables.train).collect()}
+    per = [r for t, r in rows.items() if t != "ALL"]
+    assert abs(rows["ALL"].log_mae - sum(r.log_mae for r in per) / len(per)) < 1e-9
+    assert rows["ALL"].rows == sum(r.rows for r in per)
+    assert all(abs(r.log_mae - math.log(max(r.mae, 1e-9))) < 1e-9 for r in per)
