@@ -15,6 +15,7 @@ an even count is the mean of the two middle values.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,13 +35,16 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[
     """One row per group with a value: ``n`` (non-null values) and ``q_<i>``
     for each probability ``probs[i]``.
 
-    Three passes over the values: a sketch, a count below each bracket and
-    the exact ranking inside the brackets.  The bracket table (groups times
+    Three passes over the values, which are persisted for them: a sketch, a
+    count below each bracket and the exact ranking inside the brackets.  The
+    result (one row per group, bounded by ``max_groups``) is collected, so
+    the persisted values are released before returning.  The bracket table (groups times
     probabilities) is collected and broadcast; ``max_groups`` bounds it.
     ``positions`` (0-based ranks, one per probability) pins the order
     statistic exactly instead of ``p * (n - 1)``."""
     spark = long.sparkSession
-    vals = long.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(*groups, value)
+    vals = (long.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(*groups, value)
+            .persist(StorageLevel.MEMORY_AND_DISK))
     bound = max_groups * len(probs)
     sketch_p = sorted({min(1.0, max(0.0, p + d)) for p in probs
                        for d in (-2.0 / accuracy, 2.0 / accuracy)})
@@ -118,9 +122,12 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[
     per_q = per_q.select(*groups, "i", "n",
                          (F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo")))
                          .alias("q"))
-    return per_q.groupBy(*groups).agg(
+    wide = per_q.groupBy(*groups).agg(
         F.first("n").alias("n"),
         *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))])
+    result = spark.createDataFrame(wide.collect(), wide.schema)
+    vals.unpersist()
+    return result
 
 
 def approx_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[float], *,
