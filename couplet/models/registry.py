@@ -45,10 +45,17 @@ class FeatureSet:
     for the tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, store_root: str | None = None,
-                 oob: bool = True):
+                 oob: bool = True, per_split_stats: bool = False):
         """``oob=False`` fits each forest in one MLlib call and skips the
-        out-of-bag scores: about eight times fewer tree fits."""
+        out-of-bag scores: about eight times fewer tree fits.
+
+        ``per_split_stats=True`` scores test the way a script that refits on
+        each split does: test inputs keep their own gaps (non-finite values
+        become null, no max fill), and the median imputer, the scaler and the
+        re-scaler of the stacked inputs are fitted on test itself.  The
+        default fits everything on train and applies it to both splits."""
         self.oob = oob
+        self.per_split_stats = per_split_stats
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = Tables(spark, self.root)
@@ -130,7 +137,12 @@ class FeatureSet:
 
     @cached_property
     def scaled_test(self) -> DataFrame:
-        return prep.scaled(self.prepared_test, self.imputer, self.scaler)
+        if not self.per_split_stats:
+            return prep.scaled(self.prepared_test, self.imputer, self.scaler)
+        own = prep.test_inputs_without_fill(self.preparation, self.test_features)
+        imputer = prep.fit_imputer(own)
+        scaler = prep.fit_scaler(imputer.transform(own))
+        return prep.scaled(own, imputer, scaler)
 
     # -------------------------------------------------------------- models
     @cached_property
@@ -144,7 +156,8 @@ class FeatureSet:
         """Test rows through the fitted pipeline after the preparation
         stages (scaled inputs, component predictions, final prediction)."""
         from couplet.models.stacking import score_scaled
-        return score_scaled(self.stacked.pipeline, self.scaled_test).persist(
+        return score_scaled(self.stacked.pipeline, self.scaled_test,
+                            refit_rescaler=self.per_split_stats).persist(
             StorageLevel.MEMORY_AND_DISK)
 
     @cached_property

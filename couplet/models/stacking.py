@@ -92,15 +92,20 @@ def _with_raw_predictions(df: DataFrame) -> DataFrame:
     return df.drop(*PREDICTIONS).withColumnsRenamed({f"__raw_{p}": p for p in PREDICTIONS})
 
 
-def score_scaled(pipeline: PipelineModel, scaled: DataFrame) -> DataFrame:
+def score_scaled(pipeline: PipelineModel, scaled: DataFrame,
+                 refit_rescaler: bool = False) -> DataFrame:
     """Rows already median-filled and scaled, with the raw component
-    predictions ``fc_pred`` .. ``dso_pred`` and the final ``prediction``."""
+    predictions ``fc_pred`` .. ``dso_pred`` and the final ``prediction``.
+
+    ``refit_rescaler`` standardises the 55 stacked inputs with statistics of
+    these rows instead of the fitted train statistics."""
     stages = pipeline.stages
     out = scaled
     for stage in stages[4:8]:
         out = stage.transform(out)
+    rescaler = Standardizer(inputCols=STACKED_INPUTS).fit(out) if refit_rescaler else stages[8]
     out = out.withColumns({f"__raw_{p}": F.col(p) for p in PREDICTIONS})
-    out = stages[9].transform(stages[8].transform(out))
+    out = stages[9].transform(rescaler.transform(out))
     return _with_raw_predictions(out)
 
 

@@ -75,6 +75,15 @@ def fit_preparation(train_features: DataFrame, test_features: DataFrame,
     return Preparation(encoder, fill)
 
 
+def test_inputs_without_fill(prep: Preparation, features: DataFrame) -> DataFrame:
+    """Encoded inputs with non-finite values as null and no max fill."""
+    from couplet.functions.numeric import finite_or_null
+    encoded = prep.encoder.transform(features).select("id", *MODEL_INPUTS)
+    types = dict(encoded.dtypes)
+    return encoded.withColumns({c: finite_or_null(c).cast(types[c]) for c in MODEL_INPUTS
+                                if types[c] in ("double", "float")})
+
+
 def fill_table(prep: Preparation) -> DataFrame:
     st = prep.fill.getState()
     return _spark().createDataFrame(

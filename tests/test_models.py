@@ -133,3 +133,15 @@ def test_errors_by_type_average_log_mae_over_types(fitted):
     assert abs(rows["ALL"].log_mae - sum(r.log_mae for r in per) / len(per)) < 1e-9
     assert rows["ALL"].rows == sum(r.rows for r in per)
     assert all(abs(r.log_mae - math.log(max(r.mae, 1e-9))) < 1e-9 for r in per)
+
+
+def test_per_split_statistics_scale_test_with_its_own_values(spark, data_dir, tmp_path):
+    from couplet.plans.features import MODEL_INPUTS
+    fs = FeatureSet(spark, f"{data_dir}/sf0.001", store_root=str(tmp_path / "store"),
+                    per_split_stats=True)
+    scaled = fs.scaled_test
+    r = scaled.agg(*[F.avg(c).alias(c) for c in MODEL_INPUTS[:5]]).collect()[0]
+    assert all(abs(r[c]) < 1e-9 for c in MODEL_INPUTS[:5])
+    preds = fs.stacked_test.select("id", "prediction")
+    assert preds.where(F.col("prediction").isNull()).count() == 0
+    assert preds.select("id").distinct().count() == fs.tables.test.select("id").distinct().count()
