@@ -48,7 +48,6 @@ def validate_inputs(train: DataFrame, test: DataFrame, structures: DataFrame,
                     contributions: DataFrame, template: DataFrame) -> DataFrame:
     """Violation counts of the ten checks, zero counts included."""
     spark = train.sparkSession
-    train_ids = train.select("id").distinct()
     test_ids = test.select("id").distinct()
     template_ids = template.select("id").distinct()
     results = {
@@ -71,7 +70,6 @@ def validate_inputs(train: DataFrame, test: DataFrame, structures: DataFrame,
         "test_ids_not_in_template": test_ids.join(template_ids, "id", "left_anti")
         .agg(F.count(F.lit(1)).cast("long").alias("v")),
     }
-    del train_ids
     out = None
     for name in CHECKS:
         part = results[name].select(F.lit(name).alias("check_name"),
