@@ -100,8 +100,10 @@ def test_saved_model_scores_the_same(fitted, tmp_path):
 
 def test_roomier_forest_beats_the_mean_on_held_out_molecules(spark, data_dir, tmp_path):
     fs = FeatureSet(spark, f"{data_dir}/sf0.01", store_root=str(tmp_path / "store"))
-    rows = fs.scaled_train.dropDuplicates(["id"]).where(F.col("fc").isNotNull())
-    held = F.abs(F.xxhash64("id")) % 5 == 0
+    molecules = fs.tables.train.select("id", "molecule_name").dropDuplicates(["id"])
+    rows = (fs.scaled_train.dropDuplicates(["id"]).where(F.col("fc").isNotNull())
+            .join(molecules, "id"))
+    held = F.abs(F.xxhash64("molecule_name")) % 5 == 0
     train, test = rows.where(~held), rows.where(held)
     from couplet.plans.features import MODEL_INPUTS
     preset = ForestPreset(trees=10, max_depth=6, features_per_split="onethird")
