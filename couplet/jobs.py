@@ -325,6 +325,7 @@ def stacked_regression_fit(spark: SparkSession, root: str) -> DataFrame:
     fs = _features(spark, root)
     report = fit_report(fs.stacked)
     fs.saved_model_path
+    fs.save_metrics(f"{fs.model_root}/metrics")
     return report
 
 

@@ -166,3 +166,30 @@ class FeatureSet:
         path = f"{self.model_root}/stacked"
         self.stacked.pipeline.write().overwrite().save(path)
         return path
+
+    # -------------------------------------------------------------- reports
+    @cached_property
+    def cross_validation(self) -> dict[str, DataFrame]:
+        """Three-fold RMSE of the fc preset (51 inputs) and of the final
+        preset (55 stacked inputs)."""
+        from couplet.models.evaluate import kfold_rmse
+        from couplet.models.stacking import PRESETS, STACKED_INPUTS
+        fc = kfold_rmse(self.scaled_train.dropDuplicates(["id"]), feat.MODEL_INPUTS, "fc",
+                        PRESETS["fc"])
+        final = kfold_rmse(self.stacked.final_inputs, STACKED_INPUTS, feat.TARGET,
+                           PRESETS["final"])
+        return {"fc": fc, "final": final}
+
+    def metric_tables(self) -> dict[str, DataFrame]:
+        from couplet.models.stacking import fit_report, oob_report, training_errors
+        fit = self.stacked
+        return {"fit": fit_report(fit), "oob_r2": oob_report(fit),
+                "training_errors": training_errors(fit),
+                "kfold_fc": self.cross_validation["fc"],
+                "kfold_final": self.cross_validation["final"]}
+
+    def save_metrics(self, folder: str) -> str:
+        """Write every metric table (small) under ``folder``."""
+        for name, table in self.metric_tables().items():
+            table.coalesce(1).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+        return folder

@@ -3,7 +3,9 @@
 Steps: read the five source tables with declared schemas; attach
 components and atoms; build pair features; fit the preparation and store
 the prepared tables (reused on a rerun with unchanged inputs); fit the
-stacked model and report its metrics; save the model with every stage;
+stacked model and report its metrics (training RMSE, out-of-bag R-squared,
+three-fold RMSE of fc and of the final forest, written beside the model);
+save the model with every stage;
 score the template by id; write the submission with a header.
 """
 
@@ -23,6 +25,7 @@ class RunResult:
     oob: DataFrame
     model_path: str
     submission_path: str
+    metrics_path: str
 
 
 def run(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -37,7 +40,8 @@ def run(spark: SparkSession, root: str, out_dir: str | None = None,
     metrics = fit_report(fit)
     oob = oob_report(fit)
     model_path = save_model(fit.pipeline, f"{out_dir}/model")
+    metrics_path = fs.save_metrics(f"{out_dir}/metrics")
     preds = fs.stacked_test.select("id", "prediction").dropDuplicates(["id"])
     scored = fill_template(fs.tables.sample_submission, preds)
     path = write_submission(scored, f"{out_dir}/submission.csv")
-    return RunResult(read_submission(spark, path), metrics, oob, model_path, path)
+    return RunResult(read_submission(spark, path), metrics, oob, model_path, path, metrics_path)

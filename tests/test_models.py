@@ -147,3 +147,14 @@ def test_per_split_statistics_scale_test_with_its_own_values(spark, data_dir, tm
     preds = fs.stacked_test.select("id", "prediction")
     assert preds.where(F.col("prediction").isNull()).count() == 0
     assert preds.select("id").distinct().count() == fs.tables.test.select("id").distinct().count()
+
+
+def test_metrics_are_written_beside_the_model(fitted, tmp_path):
+    fs, _ = fitted
+    folder = fs.save_metrics(str(tmp_path / "metrics"))
+    spark = fs.spark
+    cv = spark.read.parquet(f"{folder}/kfold_fc").orderBy("fold").collect()
+    assert [r.fold for r in cv] == [0, 1, 2] and all(r.rmse > 0 for r in cv)
+    assert abs(cv[0].mean_rmse - sum(r.rmse for r in cv) / 3) < 1e-9
+    assert spark.read.parquet(f"{folder}/oob_r2").count() == 5
+    assert spark.read.parquet(f"{folder}/kfold_final").count() == 3
