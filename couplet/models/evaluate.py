@@ -54,19 +54,23 @@ def fold_data(rows: DataFrame, label: str, k: int = 3, id_col: str = "id") -> Da
 
 def _fold_scores(data: DataFrame, features: list[str], label: str, preset: ForestPreset,
                  k: int) -> list[tuple]:
-    results = []
-    for f in range(k):
+    """(fold, held-out rows, RMSE) per fold; the folds are fitted concurrently."""
+    sizes = {r["fold"]: r["n"] for r in
+             data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def one(f: int) -> tuple:
+        n_held = sizes.get(f, 0)
+        if n_held == 0 or n_held == sum(sizes.values()):
+            return (f, n_held, None)
         train = data.where(F.col("fold") != f)
         held = data.where(F.col("fold") == f)
-        n_held = held.count()
-        if n_held == 0 or train.limit(1).count() == 0:
-            results.append((f, n_held, None))
-            continue
         model = fit_forest(train, features, label, preset, prediction_col="__p", oob=False).model
         err = F.col(label) - F.col("__p")
         rmse = model.transform(held).agg(F.sqrt(F.avg(err * err))).collect()[0][0]
-        results.append((f, n_held, rmse))
-    return results
+        return (f, n_held, rmse)
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        return list(pool.map(one, range(k)))
 
 
 def _summary(results: list[tuple]) -> tuple:

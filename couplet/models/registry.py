@@ -174,11 +174,17 @@ class FeatureSet:
         preset (55 stacked inputs)."""
         from couplet.models.evaluate import kfold_rmse
         from couplet.models.stacking import PRESETS, STACKED_INPUTS
-        fc = kfold_rmse(self.scaled_train.dropDuplicates(["id"]), feat.MODEL_INPUTS, "fc",
-                        PRESETS["fc"])
-        final = kfold_rmse(self.stacked.final_inputs, STACKED_INPUTS, feat.TARGET,
-                           PRESETS["final"])
-        return {"fc": fc, "final": final}
+        from concurrent.futures import ThreadPoolExecutor
+        final_inputs = self.stacked.final_inputs
+        runs = {
+            "fc": lambda: kfold_rmse(self.scaled_train.dropDuplicates(["id"]), feat.MODEL_INPUTS,
+                                     "fc", PRESETS["fc"]),
+            "final": lambda: kfold_rmse(final_inputs, STACKED_INPUTS, feat.TARGET,
+                                        PRESETS["final"]),
+        }
+        with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+            futures = {name: pool.submit(run) for name, run in runs.items()}
+            return {name: f.result() for name, f in futures.items()}
 
     def metric_tables(self) -> dict[str, DataFrame]:
         from couplet.models.stacking import fit_report, oob_report, training_errors
