@@ -33,7 +33,9 @@ from couplet.llm import text as T
 
 TAG_BITS = 20
 OPEN, SHARED, SETTLED = 0, 1, 2
-_ROWS = "a long, b long, id long, place long, size int, state int"
+#: ``note`` is four times the number of windows, plus the state.  All uses of
+#: the rows read all columns, so Spark shuffles them once.
+_ROWS = "a long not null, b long not null, id long, place long, note int"
 _LOW = np.uint64((1 << 32) - 1)
 
 
@@ -122,24 +124,26 @@ def _merged_batch(a, b, doc, place, size, keep_first: bool) -> pa.RecordBatch:
     a = np.where(other, T.mix(doc.view(np.uint64)), a)
     b = np.where(other, T.mix(place.view(np.uint64)), b)
     stay = head | other
-    columns = (a.view(np.int64), b.view(np.int64), doc, place, size.astype(np.int32), state)
+    columns = (a.view(np.int64), b.view(np.int64), doc, place,
+               (size * 4 + state).astype(np.int32))
     return pa.RecordBatch.from_arrays([pa.array(c[stay]) for c in columns],
-                                      names=["a", "b", "id", "place", "size", "state"])
+                                      names=["a", "b", "id", "place", "note"])
 
 
 def _repeats(rows: DataFrame, keep_first: bool) -> DataFrame:
     """Mark rows whose key occurs at another place (or at an earlier one).
     A key has at most one unsettled row from each batch."""
     key = Window.partitionBy("a", "b")
-    at = F.when(F.col("state") < SETTLED, F.struct("id", "place"))
+    state = F.col("note").bitwiseAND(3)
+    open_row = state < SETTLED
+    at = F.when(open_row, F.struct("id", "place"))
     marked = rows.repartition("a", "b").select(
         "*", F.min(at).over(key).alias("lo"), F.max(at).over(key).alias("hi"),
-        F.max(F.when(F.col("state") < SETTLED, F.col("state"))).over(key).alias("shared"))
+        F.max(F.when(open_row, state)).over(key).alias("shared"))
     is_first = F.struct("id", "place") == F.col("lo")
     repeated = ~is_first if keep_first else (
         (F.col("lo") != F.col("hi")) | (F.col("shared") == SHARED))
-    open_row = F.col("state") < SETTLED
-    return marked.select("a", "b", "id", "place", "size",
+    return marked.select("a", "b", "id", "place", F.shiftright("note", 2).alias("size"),
                          (~open_row | repeated).alias("repeated"),
                          (open_row & is_first).alias("stands"))
 
@@ -223,13 +227,12 @@ def with_repeats(docs: DataFrame, spec: Windows, *, keep_first: bool, sketch_row
             if out:
                 yield _merged_batch(*(np.concatenate(c) for c in zip(*out)), keep_first)
 
-    texts = keyed.select("__id", "__tag", "text")
-    found = _repeats(texts.mapInArrow(repeated_cells, _ROWS), keep_first)
+    found = _repeats(keyed.select("__id", "__tag", "text").mapInArrow(repeated_cells, _ROWS), keep_first)
     standing = found.where("stands").select("a", "b", "id", "place", "size")
     mixed = (standing.groupBy("a").agg(F.min("b").alias("b0"), F.max("b").alias("b1"))
              .where("b0 < b1").select("a"))
     split = _by_document(_spans(standing.join(mixed, "a"), spec))
-    windows = _repeats(texts.join(split, ["__id", "__tag"])
+    windows = _repeats(keyed.join(split, ["__id", "__tag"])
                        .mapInArrow(single_windows, _ROWS), keep_first)
     spans = _by_document(_spans(found.where("repeated").unionByName(windows.where("repeated")),
                                 spec))
