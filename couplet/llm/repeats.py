@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from couplet.llm import text as T
 
-TAG_BITS = 20
+TAG_BITS = T.TAG_BITS
 OPEN, SHARED, SETTLED = 0, 1, 2
 #: ``note`` is four times the number of windows, plus the state.  All uses of
 #: the rows read all columns, so Spark shuffles them once.
@@ -148,13 +148,6 @@ def _repeats(rows: DataFrame, keep_first: bool) -> DataFrame:
                          (open_row & is_first).alias("stands"))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Document identity: the id, and a tag from the text for repeated ids."""
-    return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("__id"),
-        F.xxhash64("text").bitwiseAND((1 << TAG_BITS) - 1).alias("__tag"), "*")
-
-
 def _spans(rows: DataFrame, spec: Windows) -> DataFrame:
     start = F.shiftright("place", TAG_BITS)
     return rows.select(
@@ -175,7 +168,7 @@ def with_repeats(docs: DataFrame, spec: Windows, *, keep_first: bool, sketch_row
     earlier (smaller id, or earlier in the same document)."""
     from couplet.llm.sketch import repeated_values
 
-    keyed = _keyed(docs)
+    keyed = T.identified(docs)
     maybe = docs.sparkSession.sparkContext.broadcast(repeated_values(
         docs.select("text"), phrase_values(spec), rows=sketch_rows, width_bits=sketch_bits))
 

@@ -12,9 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SECTION = 1 << 17
+TAG_BITS = 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -110,3 +112,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 def extended(docs: DataFrame, added: str) -> StructType:
     """The schema of ``docs`` followed by the columns that ``added`` declares."""
     return StructType([*docs.schema.fields, *StructType.fromDDL(added).fields])
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__id``, the document's id as a long (the least one for
+    null), and ``__tag``, which tells texts that share an id apart."""
+    return docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("__id"),
+        F.xxhash64("text").bitwiseAND((1 << TAG_BITS) - 1).alias("__tag"), "*")
