@@ -86,7 +86,7 @@ def test_license_scan_finds_phrases_and_notices(spark):
         3: "mit\nlicense general public LICENSE",
         4: "plain words only", 5: "", 6: None,
         7: "a summit license is no such phrase, nor is mitélicense",
-        8: "Redistribution and use in source and binary forms, with modification, are permitted "
+        8: "Redistribution and use in source and binary forms, with and without modification, are permitted "
            "provided that the following conditions are met",
     }
     docs = spark.createDataFrame([(i, t, "old") for i, t in texts.items()], "doc_id long, text string, labels string")
