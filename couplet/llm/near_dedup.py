@@ -69,7 +69,7 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, na: np.ndarray, nb: np.nd
 
 
 def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.8, bands: int = 24,
-                    band_size: int = 4, slack: float = 0.2) -> DataFrame:
+                    band_size: int = 4, slack: float = 0.15) -> DataFrame:
     """``docs`` with ``n_shingles``, ``component_id`` and ``kept``.
 
     Two documents are linked if their sets of ``shingle``-word shingles (A-Z in
@@ -78,12 +78,13 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
     marks the document that has it.
 
     Documents with equal sets are merged first.  Bands of SetSketch registers
-    put similar sets into common buckets.  Each member is compared with two
-    members of its bucket; then only members of buckets that still span several
-    components are compared with each other.  A pair's similarity is estimated
-    from the registers; pairs within ``slack`` of the threshold or above it are
-    confirmed on the full sets.  A pair at the threshold is missed with a chance
-    of ``(1 - similarity ** band_size) ** bands``, about 3 in a million.
+    put similar sets into common buckets.  Each member is compared with the
+    centre of its bucket.  Members of buckets that still span several components
+    are then compared with each other, unless their distances to the centre rule
+    a link out.  A pair's similarity is first estimated from the registers; pairs
+    within ``slack`` of the threshold or above it are confirmed on the full sets.
+    A pair at the threshold shares no bucket with a chance of
+    ``(1 - similarity ** band_size) ** bands``, about 3 in a million.
 
     Needs ``doc_id`` and ``text``; replaces columns of the names it adds.
     Documents without words are linked with nothing.  A row without id counts
@@ -139,8 +140,13 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
                      pa.array(np.repeat(batch.column("node").to_numpy(), bands))], names=["bucket", "node"])
 
     placed = classes.select("node", "sketch").mapInArrow(buckets, "bucket long, node long")
-    ends = placed.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
-    shared = placed.join(ends, "bucket").checkpoint()
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    crowded = placed.join(sizes, "bucket").checkpoint()
+    # The member that shares most buckets is the likeliest centre of its group.
+    company = crowded.groupBy("node").agg(F.sum("size").alias("company"))
+    centres = crowded.join(company, "node").groupBy("bucket").agg(
+        F.max(F.struct("company", "node"))["node"].alias("centre"))
+    shared = crowded.join(centres, "bucket").select("bucket", "node", "centre").checkpoint()
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,45 +162,58 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
     items = keyed.select("__id", "__tag", "text").join(wanted, ["__id", "__tag"]).select(
         "node", "text").mapInArrow(full_sets, "node long, items binary").checkpoint()
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16)
-                        .reshape(-1, count) for c in ("sa", "sb"))
-                near = estimated_similarity(a, b, *(batch.column(c).to_numpy() for c in ("na", "nb")))
-                yield batch.select(["a", "b"]).filter(pa.array(near >= similarity - slack))
+    def measured(pairs: DataFrame, least: float) -> DataFrame:
+        """The similarity of ``pairs`` estimated at ``least`` or more, and whether
+        it makes a link."""
+        def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16)
+                            .reshape(-1, count) for c in ("sa", "sb"))
+                    near = estimated_similarity(
+                        a, b, *(batch.column(c).to_numpy() for c in ("na", "nb")))
+                    yield batch.select(["a", "b"]).filter(pa.array(near >= least))
+
+        def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                same, union = np.zeros((2, batch.num_rows))
+                for k, (x, y) in enumerate(zip(batch.column("xa"), batch.column("xb"))):
+                    x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
+                    same[k] = len(np.intersect1d(x, y, assume_unique=True))
+                    union[k] = len(x) + len(y) - same[k]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.select(["a", "b"]).columns, pa.array(same / np.maximum(union, 1)),
+                     pa.array(same >= similarity * union - 1e-9)], names=["a", "b", "similar", "linked"])
 
-    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same = np.zeros(batch.num_rows, dtype=bool)
-            for k, (x, y) in enumerate(zip(batch.column("xa"), batch.column("xb"))):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                same[k] = both >= similarity * (len(x) + len(y) - both) - 1e-9
-            yield batch.select(["a", "b"]).filter(pa.array(same))
-
-    def links(pairs: DataFrame) -> DataFrame:
-        """Those of ``pairs`` that are similar enough."""
         side = lambda x: classes.select(F.col("node").alias(x), F.col("sketch").alias(f"s{x}"),
                                         F.col("n").alias(f"n{x}"))
         near = (pairs.where("a <> b").distinct().join(side("a"), "a").join(side("b"), "b")
                 .mapInArrow(likely, "a long, b long").checkpoint())
         full = lambda x: items.select(F.col("node").alias(x), F.col("items").alias(f"x{x}"))
-        return near.join(full("a"), "a").join(full("b"), "b").mapInArrow(
-            confirmed, "a long, b long").checkpoint()
-
-    first = links(shared.select(F.col("node").alias("a"), F.col("lo").alias("b")).union(
-        shared.select("node", "hi")))
-    grouped = connected_components(first)
-    member = shared.select("bucket", "node").join(grouped, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component"))
+        return near.join(full("a"), "a").join(full("b"), "b").select("a", "b", "xa", "xb").mapInArrow(
+            compared, "a long, b long, similar double, linked boolean").checkpoint()
+
+    # A pair estimated below the first bound is at least ``far`` apart.
+    reach, far = 1 - similarity + 1e-9, 1 - similarity + slack
+    to_centre = measured(shared.select(F.col("node").alias("a"), F.col("centre").alias("b")),
+                         similarity - 2 * slack)
+    first = to_centre.where("linked").select("a", "b")
+    away = F.when(F.col("node") == F.col("centre"), 0.0).otherwise(1 - F.col("similar"))
+    member = (shared.join(connected_components(first), "node", "left")
+              .join(to_centre.select(F.col("a").alias("node"), F.col("b").alias("centre"), "similar"),
+                    ["node", "centre"], "left")
+              .select("bucket", "node", F.coalesce("component", "node").alias("component"),
+                      F.coalesce(away, F.lit(far)).alias("from"), F.coalesce(away, F.lit(1.0)).alias("to")))
     split = member.groupBy("bucket").agg(
         F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
     member = member.join(split, "bucket").checkpoint()
-    x, y = (member.select("bucket", F.col("node").alias(n), F.col("component").alias(f"c{n}"))
-            for n in "ab")
-    rest = links(x.join(y, "bucket").where("ca < cb").select("a", "b"))
-    found = connected_components(first.union(rest))
+    x, y = (member.select("bucket", *[F.col(c).alias(f"{c}_{n}") for c in member.columns[1:]]) for n in "ab")
+    # Jaccard distance is a metric: members whose distances to the centre differ
+    # by more than a link allows are not linked.
+    rest = x.join(y, "bucket").where("component_a < component_b").where(
+        (F.col("from_a") <= F.col("to_b") + reach) & (F.col("from_b") <= F.col("to_a") + reach))
+    rest = measured(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), similarity - slack)
+    found = connected_components(first.union(rest.where("linked").select("a", "b")))
 
     decided = (sets.select("__id", "__tag", "n", "k1", "k2")
                .join(classes.select("k1", "k2", "n", "node"), ["k1", "k2", "n"], "left")
