@@ -26,7 +26,7 @@ def remove_earlier_strings(docs: DataFrame, *, length: int = 100, sketch_rows: i
     ``doc_id`` and ``text``.  Rows equal in both count as one document and are
     cut alike; null text is empty; an empty table stays empty."""
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    spec = Windows("byte", length, max(1, length // 2))
+    spec = Windows("byte", length, max(1, length * 2 // 3))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
