@@ -216,6 +216,24 @@ def pca_by_variance(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def pca_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Score of every train and test pair on each kept principal component.
+
+    The components are fitted once, on train; the projections are stored."""
+    from couplet.operators.quantiles import unpivot
+    from couplet.plans.prepare import principal_components, project_components
+    from couplet.plans.scoring import run_folder
+    fs = _features(spark, root)
+    _, model = principal_components(fs.scaled_train)
+    out = run_folder(spark, "components")
+    for split, rows in (("train", fs.scaled_train), ("test", fs.scaled_test)):
+        project_components(model, rows).dropDuplicates(["id"]).write.parquet(f"{out}/split={split}")
+    wide = spark.read.parquet(out)
+    scores = unpivot(wide, [c for c in wide.columns if c.startswith("pc_")], "component", "score",
+                     keep=["split", "id"])
+    return scores.withColumn("component", F.substring("component", 4, 9).cast("int"))
+
+
 # ---------------------------------------------------------------- profiles and checks
 
 def profile_splits(spark: SparkSession, root: str) -> DataFrame:

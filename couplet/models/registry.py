@@ -30,14 +30,16 @@ FEATURE_INPUTS = ["train", "test", "structures", "scalar_coupling_contributions"
 # definition changes, so stores written by older code are rebuilt.
 STORE_FORMAT = "prepared-tables-2"
 
-_SHARED: dict[tuple[str, str], "FeatureSet"] = {}
+_SHARED: dict[tuple[str, str], tuple[str, "FeatureSet"]] = {}
 
 
 def shared(spark: SparkSession, root: str) -> "FeatureSet":
+    """The features of ``root``, built anew when an input file has changed."""
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key not in _SHARED:
-        _SHARED[key] = FeatureSet(spark, root)
-    return _SHARED[key]
+    inputs = input_fingerprint(spark, [table_path(root, name) for name in SCHEMAS])
+    if key not in _SHARED or _SHARED[key][0] != inputs:
+        _SHARED[key] = (inputs, FeatureSet(spark, root))
+    return _SHARED[key][1]
 
 
 class FeatureSet:

@@ -151,7 +151,7 @@ def _ordered_union(key_sets, first: set[str]) -> tuple[str, ...]:
 
 
 def _hot(key_source: DataFrame, keys: tuple[str, ...], rows_per_task: int,
-         max_hot_keys: int, sample_fraction: float):
+         sample_fraction: float):
     prefix = []
     for k in keys:
         if k not in key_source.columns:
@@ -160,13 +160,13 @@ def _hot(key_source: DataFrame, keys: tuple[str, ...], rows_per_task: int,
     if not prefix:
         return None
     return estimate_hot_keys(key_source, prefix, rows_per_task=rows_per_task,
-                             max_hot_keys=max_hot_keys, sample_fraction=sample_fraction)
+                             sample_fraction=sample_fraction)
 
 
 def attach_group_stats(rows: DataFrame, specs: list[GroupStat],
                        batches: list[list[tuple[str, ...]]] | None = None, *,
                        key_source: DataFrame | None = None, rows_per_task: int = 1_000_000,
-                       max_hot_keys: int = 10_000, sample_fraction: float = 0.01) -> DataFrame:
+                       sample_fraction: float = 0.01) -> DataFrame:
     """Add every statistic of ``specs`` (and its diff / div) to ``rows``.
 
     ``batches`` lists which key sets share one join: key sets in the same
@@ -174,8 +174,7 @@ def attach_group_stats(rows: DataFrame, specs: list[GroupStat],
     keys and reach the rows in one join.  By default every key set is its
     own batch.  ``key_source`` is a cheap table with the same rows' keys
     (for example the pair table before atoms are attached) used to estimate
-    hot keys; ``rows_per_task``, ``max_hot_keys`` and ``sample_fraction``
-    tune the salting of hot groups."""
+    hot keys; ``rows_per_task`` and ``sample_fraction`` tune the salting of hot groups."""
     by_keys: dict[tuple[str, ...], list[GroupStat]] = {}
     for s in specs:
         by_keys.setdefault(tuple(s.keys), []).append(s)
@@ -196,7 +195,7 @@ def attach_group_stats(rows: DataFrame, specs: list[GroupStat],
         if len(batch) == 1:
             keys = batch[0]
             stats = group_aggregate(rows, keys, by_keys[keys])
-            hot = _hot(source, keys, rows_per_task, max_hot_keys, sample_fraction)
+            hot = _hot(source, keys, rows_per_task, sample_fraction)
             out = salted_left_join(out, stats, list(keys), hot=hot)
             continue
         cell_keys = _ordered_union(batch, set(source.columns))
@@ -206,7 +205,7 @@ def attach_group_stats(rows: DataFrame, specs: list[GroupStat],
         for keys in batch:
             cells = roll_up(cells, keys, by_keys[keys])
         cells = cells.select(*cell_keys, *[s.name for s in batch_specs])
-        hot = _hot(source, cell_keys, rows_per_task, max_hot_keys, sample_fraction)
+        hot = _hot(source, cell_keys, rows_per_task, sample_fraction)
         out = salted_left_join(out, cells, list(cell_keys), hot=hot, null_safe=True)
 
     relative = []

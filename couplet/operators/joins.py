@@ -16,21 +16,21 @@ from pyspark.sql import functions as F
 from couplet.operators.skew import estimate_hot_keys, salted_left_join
 from couplet.sources.schemas import PAIR_KEYS
 
+COMPONENTS = ("fc", "sd", "pso", "dso")
+ATOM_FIELDS = ("atom", "x", "y", "z")
+
 
 def skew_safe_left_join(left: DataFrame, right: DataFrame, keys: list[str],
                         key_source: DataFrame | None = None, rows_per_task: int = 1_000_000,
-                        max_hot_keys: int = 10_000, sample_fraction: float = 0.01) -> DataFrame:
+                        sample_fraction: float = 0.01) -> DataFrame:
     """Left join whose hot keys (estimated from a sample of ``key_source``,
     default ``left``) are spread over several tasks; equals a plain left
     join, with the columns of ``left`` then the non-key columns of ``right``."""
     source = key_source if key_source is not None else left
     hot = estimate_hot_keys(source, keys, rows_per_task=rows_per_task,
-                            max_hot_keys=max_hot_keys, sample_fraction=sample_fraction)
+                            sample_fraction=sample_fraction)
     return salted_left_join(left, right, keys, hot=hot)
 
-COMPONENTS = ("fc", "sd", "pso", "dso")
-ATOM_FIELDS = ("atom", "x", "y", "z")
-
 
 def attach_contributions(pairs: DataFrame, contributions: DataFrame,
                          keys: tuple[str, ...] = PAIR_KEYS,
@@ -59,18 +59,22 @@ def attach_endpoint(pairs: DataFrame, structures: DataFrame, endpoint: int,
 
 
 def attach_endpoints(pairs: DataFrame, structures: DataFrame,
-                     group: str = "molecule_name") -> DataFrame:
+                     group: str = "molecule_name",
+                     key_source: DataFrame | None = None) -> DataFrame:
     """Attach element and coordinates of both atoms of each pair.  Hot atom
-    keys of both joins are estimated from the pairs as given."""
-    first = attach_endpoint(pairs, structures, 0, group, key_source=pairs)
-    return attach_endpoint(first, structures, 1, group, key_source=pairs)
+    keys of both joins are estimated from ``key_source``, a table with the same
+    keys that is cheap to read (default: the pairs as given)."""
+    source = pairs if key_source is None else key_source
+    first = attach_endpoint(pairs, structures, 0, group, key_source=source)
+    return attach_endpoint(first, structures, 1, group, key_source=source)
 
 
 def load_train_pairs(train: DataFrame, contributions: DataFrame,
                      structures: DataFrame) -> DataFrame:
     """Train pairs with their four components and both atoms attached
     (18 columns: six train columns, fc, sd, pso, dso, atom_0..z_0, atom_1..z_1)."""
-    return attach_endpoints(attach_contributions(train, contributions), structures)
+    return attach_endpoints(attach_contributions(train, contributions), structures,
+                            key_source=train)
 
 
 def load_test_pairs(test: DataFrame, structures: DataFrame) -> DataFrame:

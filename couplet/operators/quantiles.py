@@ -4,8 +4,10 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer.  Here an approximate sketch (``percentile_approx``,
 bounded memory, map-side partial aggregation) first brackets each target
 rank; one pass counts the values below each bracket; only the values
-inside the narrow brackets are then ranked exactly.  A bracket holds about
-``4 n / accuracy`` values, so raising ``accuracy`` shrinks the exact step.
+inside the narrow brackets are then ranked exactly, by running counts of
+distinct values.  A bracket holds at most about ``4 n / accuracy`` distinct
+values however many rows share one, so raising ``accuracy`` shrinks the
+exact step.
 If a bracket ever misses its rank, it is widened and the step repeated.
 
 Quantiles follow the linear rule: position ``h = p * (n - 1)`` between the
@@ -111,14 +113,18 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[
         list(schema.fields) + [StructField("i", IntegerType()), StructField("below", LongType())]))
     inside = tagged.where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
     inside = inside.join(F.broadcast(below_df), groups + ["i"])
+    # Rows of one value are counted before the shuffle, so ties cost one row.
+    info = ["n", "r_lo", "r_hi", "frac", "below"]
+    distinct = inside.groupBy(*groups, "i", value, *info).agg(F.count(F.lit(1)).alias("same"))
     w = Window.partitionBy(*groups, "i").orderBy(value)
-    ranked = inside.select(*groups, "i", "n", "r_lo", "r_hi", "frac", value,
-                           (F.col("below") + F.row_number().over(w) - 1).alias("rank"))
-    picked = ranked.where((F.col("rank") == F.col("r_lo")) | (F.col("rank") == F.col("r_hi")))
+    ranked = distinct.withColumn("end", F.col("below") + F.sum("same").over(w)).withColumn(
+        "start", F.col("end") - F.col("same"))
+    holds = lambda rank: (F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("end"))
+    picked = ranked.where(holds("r_lo") | holds("r_hi"))
     per_q = picked.groupBy(*groups, "i").agg(
         F.first("n").alias("n"), F.first("frac").alias("frac"),
-        F.max(F.when(F.col("rank") == F.col("r_lo"), F.col(value))).alias("x_lo"),
-        F.max(F.when(F.col("rank") == F.col("r_hi"), F.col(value))).alias("x_hi"))
+        F.max(F.when(holds("r_lo"), F.col(value))).alias("x_lo"),
+        F.max(F.when(holds("r_hi"), F.col(value))).alias("x_hi"))
     per_q = per_q.select(*groups, "i", "n",
                          (F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo")))
                          .alias("q"))

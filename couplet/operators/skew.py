@@ -1,54 +1,61 @@
 """Skew-aware left join of per-group results back onto rows.
 
-One molecule (or any key) may hold a large share of all rows.  A plain
-shuffle join sends that whole group to one task.  Here the few hot keys are
-estimated from a sample of the rows (a narrow operation; only the sample is
-aggregated), capped at ``max_hot_keys`` so the table is small by
-construction, collected and broadcast.  Rows of a hot key are spread over
-``ceil(rows / rows_per_task)`` salt buckets and the right-side rows of that
-key are copied once per bucket.  Cold keys keep salt 0 and join as usual;
-when no key is hot the join is a plain one.
-
-The hot table may be keyed by a prefix of the join keys (for example the
-molecule and coupling type of a cell keyed by molecule, type and element),
-as long as each prefix matches few right-side rows.  The salt hashes the
-row's own columns together with its input partition, so it is
-deterministic on recomputation and still splits a hot group made of
-identical copies.
+One molecule (or any key) may hold a large share of all rows, and a plain
+shuffle join sends that whole group to one task.  Keys are therefore counted
+in a fixed number of hash ranges, on a sample of the key columns.  A range
+far above the average holds at least one hot key.  Left rows of such a range
+are spread over as many salts as it is larger than the average, and its right
+rows are copied once for each salt.  Every hot key is covered, the driver
+gets one number for each range, and the right side at most about doubles,
+whatever the size of the data.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "__salt"
-BUCKETS = "__buckets"
+RANGES = 1024
+
+
+@dataclass(frozen=True)
+class HotRanges:
+    """How many salts each hash range of ``keys`` needs."""
+
+    keys: tuple[str, ...]
+    salts: tuple[int, ...]
+
+    def of(self, columns: list[Column]) -> Column:
+        numbers = F.expr(f"array({','.join(map(str, self.salts))})")
+        return F.get(numbers, _range(columns))
+
+
+def _range(columns: list[Column]) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(RANGES)).cast("int")
 
 
 def estimate_hot_keys(source: DataFrame, keys: list[str], *, rows_per_task: int,
-                      max_hot_keys: int, sample_fraction: float = 0.01,
-                      seed: int = 17) -> DataFrame:
-    """Keys estimated to hold more than ``rows_per_task`` rows of ``source``,
-    largest first, at most ``max_hot_keys`` of them, with the number of salt
-    buckets each needs (``keys`` + ``__buckets``).
-
-    Counts come from a Bernoulli sample scaled back up; a key that truly
-    exceeds ``rows_per_task`` rows appears about ``rows_per_task *
-    sample_fraction`` times in the sample, so the estimate is tight for the
-    keys that matter.  The estimate only steers salting; results never
-    depend on it."""
-    sample = source.select(*keys) if sample_fraction >= 1.0 else (
-        source.select(*keys).sample(fraction=sample_fraction, seed=seed))
-    est = F.count(F.lit(1)) / F.lit(float(min(sample_fraction, 1.0)))
-    counts = sample.groupBy(*keys).agg(est.alias("__est"))
-    return (counts.where(F.col("__est") > rows_per_task)
-            .orderBy(F.col("__est").desc())
-            .limit(max_hot_keys)
-            .select(*keys, F.ceil(F.col("__est") / F.lit(rows_per_task))
-                    .cast("int").alias(BUCKETS)))
+                      sample_fraction: float = 0.01, seed: int = 17) -> HotRanges:
+    """The salts needed to join rows like ``source`` on ``keys``.
+
+    A range counts as hot above ``rows_per_task`` rows and twice the average.
+    Counts are scaled up from a Bernoulli sample.  They steer the salting only;
+    results never depend on them."""
+    fraction = min(sample_fraction, 1.0)
+    sample = source.select(*keys)
+    if fraction < 1:
+        sample = sample.sample(fraction=fraction, seed=seed)
+    rows = sample.groupBy(_range([F.col(k) for k in keys]).alias("range")).count().collect()
+    counts = {r["range"]: r["count"] / fraction for r in rows}
+    usual = max(sum(counts.values()) / RANGES, rows_per_task)
+    salts = [ceil(counts.get(r, 0) / usual) for r in range(RANGES)]
+    hot = [s if counts.get(r, 0) > 2 * usual else 1 for r, s in enumerate(salts)]
+    return HotRanges(tuple(keys), tuple(hot))
 
 
 def _key_match(left: str, right: str, keys: list[str], right_names: list[str],
@@ -61,51 +68,28 @@ def _key_match(left: str, right: str, keys: list[str], right_names: list[str],
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str], *,
-                     hot: DataFrame | None = None, null_safe: bool = False) -> DataFrame:
+                     hot: HotRanges | None = None, null_safe: bool = False) -> DataFrame:
     """``left`` left-joined to ``right`` on ``keys``; equals a plain left join.
 
-    ``hot`` (from :func:`estimate_hot_keys`, keyed by a prefix of ``keys``
-    plus ``__buckets``) names the keys whose rows are spread over several
-    tasks.  Its rows are collected first (the table is bounded by its
-    limit); with no hot key the join is planned as a plain join.  The
-    result has the columns of ``left`` followed by the non-key columns of
-    ``right``."""
+    ``hot`` (from :func:`estimate_hot_keys`) is keyed by a prefix of ``keys``.
+    Where no range is hot there is nothing to spread, and the join is a plain
+    one that can reuse an earlier shuffle.  The result has the columns of
+    ``left`` followed by the non-key columns of ``right``."""
     value_cols = [c for c in right.columns if c not in keys]
     right_names = [f"__key_{i}" for i in range(len(keys))]
-    right_r = right.select(*[F.col(k).alias(r) for k, r in zip(keys, right_names)], *value_cols)
-    hot_rows = hot.collect() if hot is not None else []
-    if not hot_rows:
-        joined = left.alias("a").join(right_r.alias("b"),
-                                      _key_match("a", "b", keys, right_names, null_safe), "left")
-        return joined.select(*[F.col(f"a.`{c}`") for c in left.columns],
-                             *[F.col(f"b.`{c}`") for c in value_cols])
-
-    prefix = [c for c in hot.columns if c != BUCKETS]
-    if prefix != keys[:len(prefix)]:
-        raise ValueError(f"hot keys {prefix} are not a prefix of the join keys {keys}")
-    spark = left.sparkSession
-    hot_names = [f"__hot_{i}" for i in range(len(prefix))]
-    hot_df = spark.createDataFrame(hot_rows, hot.schema).select(
-        *[F.col(k).alias(h) for k, h in zip(prefix, hot_names)], F.col(BUCKETS))
-    hot_b = F.broadcast(hot_df)
-    salts = F.broadcast(hot_df.select(
-        *hot_names, F.explode(F.sequence(F.lit(0), F.col(BUCKETS) - 1)).alias(SALT)))
-
-    left_h = left.alias("l").join(hot_b.alias("h"),
-                                  _key_match("l", "h", prefix, hot_names, null_safe), "left")
-    row_hash = F.xxhash64(*[F.col(f"l.`{c}`") for c in left.columns], F.spark_partition_id())
-    left_s = left_h.select(
-        *[F.col(f"l.`{c}`") for c in left.columns],
-        F.coalesce(F.pmod(row_hash, F.col(f"h.{BUCKETS}")).cast("int"), F.lit(0)).alias(SALT))
-
-    right_h = right_r.alias("r").join(
-        salts.alias("h"), _key_match("r", "h", right_names[:len(prefix)], hot_names, null_safe),
-        "left")
-    right_s = right_h.select(*[F.col(f"r.`{c}`") for c in right_names + value_cols],
-                             F.coalesce(F.col(f"h.{SALT}"), F.lit(0)).alias(SALT))
-
-    cond = _key_match("a", "b", keys, right_names, null_safe) & (
-        F.col(f"a.{SALT}") == F.col(f"b.{SALT}"))
-    joined = left_s.alias("a").join(right_s.alias("b"), cond, "left")
-    return joined.select(*[F.col(f"a.`{c}`") for c in left.columns],
-                         *[F.col(f"b.`{c}`") for c in value_cols])
+    right = right.select(*[F.col(k).alias(r) for k, r in zip(keys, right_names)], *value_cols)
+    columns = left.columns
+    salted = hot is not None and max(hot.salts) > 1
+    if salted:
+        if hot.keys != tuple(keys[:len(hot.keys)]):
+            raise ValueError(f"hot keys {hot.keys} are not a prefix of the join keys {keys}")
+        row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in columns], F.spark_partition_id())
+        salts = hot.of([F.col(f"`{k}`") for k in hot.keys])
+        left = left.withColumn(SALT, F.pmod(row_hash, salts).cast("int"))
+        copies = hot.of([F.col(n) for n in right_names[:len(hot.keys)]])
+        right = right.withColumn(SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+    match = _key_match("a", "b", keys, right_names, null_safe)
+    if salted:
+        match = match & (F.col(f"a.{SALT}") == F.col(f"b.{SALT}"))
+    return left.alias("a").join(right.alias("b"), match, "left").select(
+        *[F.col(f"a.`{c}`") for c in columns], *[F.col(f"b.`{c}`") for c in value_cols])

@@ -125,7 +125,7 @@ def with_geometry(pairs: DataFrame) -> DataFrame:
 
 def pair_features(loaded: DataFrame, specs: list[GroupStat] | None = None, *,
                   key_source: DataFrame | None = None, rows_per_task: int = 1_000_000,
-                  max_hot_keys: int = 10_000, sample_fraction: float = 0.01,
+                  sample_fraction: float = 0.01,
                   persist: bool = True) -> DataFrame:
     """Loaded pairs -> geometry plus group statistics (all 53 by default).
 
@@ -148,5 +148,5 @@ def pair_features(loaded: DataFrame, specs: list[GroupStat] | None = None, *,
     covered = {k for b in batches for k in b}
     batches += [[k] for k in dict.fromkeys(tuple(s.keys) for s in specs) if k not in covered]
     return attach_group_stats(rows, specs, batches, key_source=key_source,
-                              rows_per_task=rows_per_task, max_hot_keys=max_hot_keys,
+                              rows_per_task=rows_per_task,
                               sample_fraction=sample_fraction)

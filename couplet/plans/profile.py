@@ -88,14 +88,12 @@ def narrow(df: DataFrame, report: DataFrame, split: str) -> DataFrame:
 
 def target_histogram(train: DataFrame, bins: int = 1000,
                      target: str = "scalar_coupling_constant") -> DataFrame:
-    long = train.select(F.lit(target).alias("component"), F.col(target).alias("value"))
-    return histograms(long, "component", "value", bins).drop("component")
+    return histograms(train, [target], bins).drop("component")
 
 
 def component_histograms(loaded_train: DataFrame, bins: int = 500,
                          components=("fc", "sd", "pso", "dso")) -> DataFrame:
-    long = unpivot(loaded_train, list(components), name_col="component")
-    return histograms(long, "component", "value", bins)
+    return histograms(loaded_train, list(components), bins)
 
 
 def distribution_by_type(loaded_train: DataFrame,

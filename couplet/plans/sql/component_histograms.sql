@@ -16,7 +16,9 @@ b AS (SELECT component, min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 500.0 AS
       FROM vv GROUP BY component),
 binned AS (
   SELECT vv.component, CASE WHEN b.hi = b.lo THEN 0
-              ELSE CAST(least(floor((vv.x - b.lo) / b.w), 499) AS INTEGER) END AS bin
+              ELSE CAST(greatest(0, least(499, floor((vv.x - b.lo) / b.w)
+                - CASE WHEN vv.x < b.lo + floor((vv.x - b.lo) / b.w) * b.w THEN 1 ELSE 0 END
+                + CASE WHEN vv.x >= b.lo + (floor((vv.x - b.lo) / b.w) + 1) * b.w THEN 1 ELSE 0 END)) AS INTEGER) END AS bin
   FROM vv JOIN b USING (component)
 ),
 counts AS (SELECT component, bin, count(*) AS n FROM binned GROUP BY component, bin),

@@ -4,7 +4,9 @@ WITH v AS (SELECT scalar_coupling_constant AS x FROM train
 b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 1000.0 AS w FROM v),
 binned AS (
   SELECT CASE WHEN b.hi = b.lo THEN 0
-              ELSE CAST(least(floor((v.x - b.lo) / b.w), 999) AS INTEGER) END AS bin
+              ELSE CAST(greatest(0, least(999, floor((v.x - b.lo) / b.w)
+                - CASE WHEN v.x < b.lo + floor((v.x - b.lo) / b.w) * b.w THEN 1 ELSE 0 END
+                + CASE WHEN v.x >= b.lo + (floor((v.x - b.lo) / b.w) + 1) * b.w THEN 1 ELSE 0 END)) AS INTEGER) END AS bin
   FROM v, b
 ),
 counts AS (SELECT bin, count(*) AS n FROM binned GROUP BY bin),

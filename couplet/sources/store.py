@@ -39,17 +39,28 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the cluster's file system."""
-    fs, p = _fs(spark, path)
+    """Write a small text file through the cluster's file system.
+
+    The text goes to a new name first, which then replaces ``path`` in one
+    step, so a stop at any time leaves the old text or the new one."""
+    new = f"{path}.{uuid.uuid4().hex}.new"
+    fs, p = _fs(spark, new)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    jvm = spark.sparkContext._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(p, jvm.org.apache.hadoop.fs.Path(path), options)
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
-    """Hash of the input files' names, sizes and modification times (and
+    """Hash of the names, sizes and modification times of all input files, in
+    folders of any depth (and
     ``salt``, a version of what is built from them)."""
     parts = [salt]
     for path in sorted(paths):
@@ -57,8 +68,12 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") ->
         if not fs.exists(p):
             parts.append(f"{path}:missing")
             continue
-        for st in fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]:
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        files = fs.listFiles(p, True)
+        found = []
+        while files.hasNext():
+            st = files.next()
+            found.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        parts += sorted(found)
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
 

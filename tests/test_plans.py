@@ -46,11 +46,11 @@ def test_salted_join_equals_plain_join(spark):
                                  "id long, k string")
     right = spark.createDataFrame([("hot", 1.0)] + [(f"k{i}", float(i)) for i in range(0, 300, 3)],
                                   "k string, v double")
-    hot = estimate_hot_keys(left, ["k"], rows_per_task=10, max_hot_keys=5, sample_fraction=1.0)
+    hot = estimate_hot_keys(left, ["k"], rows_per_task=10, sample_fraction=1.0)
     salted = salted_left_join(left, right, ["k"], hot=hot)
     plain = left.join(right, "k", "left").select("id", "k", "v")
     assert_same_rows(to_pandas(salted), to_pandas(plain))
-    assert "BroadcastExchange" in _plan(salted)
+    assert max(hot.salts) > 10 and "__salt" in _plan(salted)
 
 
 def test_forced_salting_of_endpoint_join_keeps_rows(spark, data_dir):

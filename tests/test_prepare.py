@@ -73,3 +73,31 @@ def test_exact_quantiles_match_sorting_with_ties_and_narrow_sketch(spark):
         part = np.array(values[g::3])
         for i, p in enumerate([0.1, 0.5, 0.9]):
             assert abs(got[g][f"q_{i}"] - float(np.quantile(part, p))) < 1e-9
+
+
+def test_exact_quantiles_with_one_value_on_half_of_the_rows(spark):
+    """Rows that share a value reach the ranking as one row."""
+    import numpy as np
+    values = [7.0] * 5000 + [float(k % 97) for k in range(4999)]
+    df = spark.createDataFrame([(v,) for v in values], "value double").selectExpr("'a' AS g", "value")
+    got = exact_quantiles(df, ["g"], "value", [0.1, 0.5, 0.9], accuracy=100).first()
+    assert [got.q_0, got.q_1, got.q_2] == list(np.quantile(values, [0.1, 0.5, 0.9]))
+
+
+def test_projection_follows_the_covariance(spark, data_dir):
+    """Scores of both splits: centred on train, uncorrelated, with the
+    explained variance that NumPy finds in the scaled inputs."""
+    import numpy as np
+    from couplet import jobs
+    from couplet.plans.features import MODEL_INPUTS
+    root = f"{data_dir}/sf0.001"
+    inputs = jobs._features(spark, root).scaled_train.select("id", *MODEL_INPUTS).toPandas()
+    values = np.linalg.eigvalsh(np.cov(inputs[list(MODEL_INPUTS)].to_numpy().T))[::-1]
+    k = int(np.argmax(np.cumsum(values) / values.sum() > 0.9)) + 1
+    scores = jobs.pca_projection(spark, root).toPandas()
+    assert set(scores.component) == set(range(1, k + 1)) and set(scores.split) == {"train", "test"}
+    train = scores[scores.split == "train"].pivot(index="id", columns="component", values="score")
+    train = train.loc[inputs.id].to_numpy()
+    cov = np.cov(train.T)
+    assert np.allclose(train.mean(axis=0), 0, atol=1e-6)
+    assert np.allclose(cov, np.diag(values[:k]), atol=1e-6 * values[0])

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from couplet.models.registry import FeatureSet
+from couplet.operators.histogram import histograms
 from couplet.sources.ingest import ingest
-from couplet.sources.store import TableStore
+from couplet.sources.store import TableStore, input_fingerprint, read_text, write_text
 from couplet.sources.submission import (SubmissionTable, read_submission, write_submission)
 
 
@@ -100,8 +101,36 @@ def test_narrowing_report_strict_limits(spark):
 
 
 def test_histogram_puts_maximum_in_last_bin(spark):
-    from couplet.operators.histogram import histograms
-    df = spark.createDataFrame([("v", 0.0), ("v", 1.0), ("v", 5.0), ("v", 10.0), ("c", 3.0)],
-                               "g string, x double")
-    got = {(r.g, r.bin): r["count"] for r in histograms(df, "g", "x", 2).collect()}
+    df = spark.createDataFrame([(0.0, 3.0), (1.0, None), (5.0, None), (10.0, None)], "v double, c double")
+    got = {(r.component, r.bin): r["count"] for r in histograms(df, ["v", "c"], 2).collect()}
     assert got == {("v", 0): 2, ("v", 1): 2, ("c", 0): 1, ("c", 1): 0}
+
+
+def test_histogram_counts_agree_with_bounds(spark):
+    values = [(0.1 * k, 5.0 if k % 2 else None) for k in range(31)] + [(float("nan"), None), (None, None)]
+    df = spark.createDataFrame(values, "x double, same double")
+    got = histograms(df.withColumn("none", df.x * float("nan")), ["x", "same", "none"], 10).collect()
+    assert {r.component for r in got} == {"x", "same"} and len(got) == 20
+    for r in got:
+        if r.component == "x":
+            last = r.bin == 9
+            assert r["count"] == sum(r.lower <= v and (v < r.upper or last) for v, _ in values[:31])
+        else:
+            assert r["count"] == (15 if r.bin == 0 else 0)
+
+
+def test_stopped_write_keeps_the_old_text(spark, scratch):
+    path = f"{scratch}/state.json"
+    write_text(spark, path, "old")
+    with open(f"{path}.half.new", "w") as half:
+        half.write("ne")
+    assert read_text(spark, path) == "old"
+    write_text(spark, path, "new")
+    assert read_text(spark, path) == "new"
+
+
+def test_fingerprint_sees_nested_files(spark, scratch):
+    spark.range(3).selectExpr("id", "id % 2 AS p").write.partitionBy("p").parquet(f"{scratch}/t")
+    before = input_fingerprint(spark, [f"{scratch}/t"])
+    spark.range(1).write.mode("append").parquet(f"{scratch}/t/p=0")
+    assert input_fingerprint(spark, [f"{scratch}/t"]) != before
