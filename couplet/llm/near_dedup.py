@@ -18,6 +18,9 @@ from couplet.session import checkpoint_dir
 BASE = 1.001
 _TOP = 65535
 
+#: Documents and shingles of a group that are compared in one task.
+BLOCK_ROWS, BLOCK_ITEMS = 512, 1 << 21
+
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For ranges of rows: the first row, sorted distinct shingle hashes row by
@@ -68,6 +71,35 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, na: np.ndarray, nb: np.nd
     return np.take_along_axis(j, fit.argmax(axis=1)[:, None], axis=1)[:, 0]
 
 
+def common_items(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many elements each two of the sets share, in slices of ``width`` elements."""
+    item, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    order = np.argsort(item)
+    item, row = item[order], row[order]
+    again = np.concatenate([[False], item[1:] == item[:-1]])
+    several = again.copy()
+    several[:-1] |= again[1:]
+    row, column = row[several], np.cumsum(~again[several]) - 1
+    same = np.zeros((len(sets), len(sets)))
+    for lo in range(0, column[-1] + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [lo, lo + width])
+        has = np.zeros((len(sets), width), dtype=np.float32)
+        has[row[a:b], column[a:b] - lo] = 1
+        same += has @ has.T
+    return same
+
+
+def least_reachable(link: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row it can reach."""
+    now = np.arange(len(link))
+    while True:
+        least = np.minimum(now, np.where(link, now, len(link)).min(axis=1))
+        least = least[least]
+        if (least == now).all():
+            return now
+        now = least
+
+
 def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.8, bands: int = 24,
                     band_size: int = 4, slack: float = 0.15) -> DataFrame:
     """``docs`` with ``n_shingles``, ``component_id`` and ``kept``.
@@ -79,10 +111,11 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
 
     Documents with equal sets are merged first.  Bands of SetSketch registers
     put similar sets into common buckets.  Each member is compared with the
-    centre of its bucket.  Members of buckets that still span several components
-    are then compared with each other, unless their distances to the centre rule
-    a link out.  A pair's similarity is first estimated from the registers; pairs
-    within ``slack`` of the threshold or above it are confirmed on the full sets.
+    centre of its bucket: the similarity is first estimated from the registers,
+    and pairs within ``slack`` of the threshold or above it are confirmed on the
+    full sets.  Where the members around a centre still form several components,
+    they are compared with each other on the full sets, two blocks of members in
+    a task, which returns only what connects them.
     A pair at the threshold shares no bucket with a chance of
     ``(1 - similarity ** band_size) ** bands``, about 3 in a million.
 
@@ -146,7 +179,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
     company = crowded.groupBy("node").agg(F.sum("size").alias("company"))
     centres = crowded.join(company, "node").groupBy("bucket").agg(
         F.max(F.struct("company", "node"))["node"].alias("centre"))
-    shared = crowded.join(centres, "bucket").select("bucket", "node", "centre").checkpoint()
+    shared = crowded.join(centres, "bucket").select("node", "centre").distinct().checkpoint()
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,58 +195,60 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
     items = keyed.select("__id", "__tag", "text").join(wanted, ["__id", "__tag"]).select(
         "node", "text").mapInArrow(full_sets, "node long, items binary").checkpoint()
 
-    def measured(pairs: DataFrame, least: float) -> DataFrame:
-        """The similarity of ``pairs`` estimated at ``least`` or more, and whether
-        it makes a link."""
-        def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16)
-                            .reshape(-1, count) for c in ("sa", "sb"))
-                    near = estimated_similarity(
-                        a, b, *(batch.column(c).to_numpy() for c in ("na", "nb")))
-                    yield batch.select(["a", "b"]).filter(pa.array(near >= least))
-
-        def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                same, union = np.zeros((2, batch.num_rows))
-                for k, (x, y) in enumerate(zip(batch.column("xa"), batch.column("xb"))):
-                    x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                    same[k] = len(np.intersect1d(x, y, assume_unique=True))
-                    union[k] = len(x) + len(y) - same[k]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.select(["a", "b"]).columns, pa.array(same / np.maximum(union, 1)),
-                     pa.array(same >= similarity * union - 1e-9)], names=["a", "b", "similar", "linked"])
-
-        side = lambda x: classes.select(F.col("node").alias(x), F.col("sketch").alias(f"s{x}"),
-                                        F.col("n").alias(f"n{x}"))
-        near = (pairs.where("a <> b").distinct().join(side("a"), "a").join(side("b"), "b")
-                .mapInArrow(likely, "a long, b long").checkpoint())
-        full = lambda x: items.select(F.col("node").alias(x), F.col("items").alias(f"x{x}"))
-        return near.join(full("a"), "a").join(full("b"), "b").select("a", "b", "xa", "xb").mapInArrow(
-            compared, "a long, b long, similar double, linked boolean").checkpoint()
-
-    # A pair estimated below the first bound is at least ``far`` apart.
-    reach, far = 1 - similarity + 1e-9, 1 - similarity + slack
-    to_centre = measured(shared.select(F.col("node").alias("a"), F.col("centre").alias("b")),
-                         similarity - 2 * slack)
-    first = to_centre.where("linked").select("a", "b")
-    away = F.when(F.col("node") == F.col("centre"), 0.0).otherwise(1 - F.col("similar"))
-    member = (shared.join(connected_components(first), "node", "left")
-              .join(to_centre.select(F.col("a").alias("node"), F.col("b").alias("centre"), "similar"),
-                    ["node", "centre"], "left")
-              .select("bucket", "node", F.coalesce("component", "node").alias("component"),
-                      F.coalesce(away, F.lit(far)).alias("from"), F.coalesce(away, F.lit(1.0)).alias("to")))
-    split = member.groupBy("bucket").agg(
-        F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-    member = member.join(split, "bucket").checkpoint()
-    x, y = (member.select("bucket", *[F.col(c).alias(f"{c}_{n}") for c in member.columns[1:]]) for n in "ab")
-    # Jaccard distance is a metric: members whose distances to the centre differ
-    # by more than a link allows are not linked.
-    rest = x.join(y, "bucket").where("component_a < component_b").where(
-        (F.col("from_a") <= F.col("to_b") + reach) & (F.col("from_b") <= F.col("to_a") + reach))
-    rest = measured(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), similarity - slack)
-    found = connected_components(first.union(rest.where("linked").select("a", "b")))
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16)
+                        .reshape(-1, count) for c in ("sa", "sb"))
+                near = estimated_similarity(a, b, *(batch.column(c).to_numpy() for c in ("na", "nb")))
+                yield batch.select(["a", "b"]).filter(pa.array(near >= similarity - slack))
+
+    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = np.zeros(batch.num_rows, dtype=bool)
+            for k, (x, y) in enumerate(zip(batch.column("xa"), batch.column("xb"))):
+                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
+                same = len(np.intersect1d(x, y, assume_unique=True))
+                linked[k] = same >= similarity * (len(x) + len(y) - same) - 1e-9
+            yield batch.select(["a", "b"]).filter(pa.array(linked))
+
+    side = lambda x: classes.select(F.col("node").alias(x), F.col("sketch").alias(f"s{x}"),
+                                    F.col("n").alias(f"n{x}"))
+    full = lambda x: items.select(F.col("node").alias(x), F.col("items").alias(f"x{x}"))
+    around = shared.where("node <> centre")
+    near = (around.toDF("a", "b").join(side("a"), "a").join(side("b"), "b")
+            .mapInArrow(likely, "a long, b long"))
+    first = (near.join(full("a"), "a").join(full("b"), "b").select("a", "b", "xa", "xb")
+             .mapInArrow(confirmed, "a long, b long").checkpoint())
+
+    member = (around.join(connected_components(first), "node", "left")
+              .join(classes.select("node", "n"), "node")
+              .select("centre", "node", "n", F.coalesce("component", "node").alias("component")))
+    split = member.groupBy("centre").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_ITEMS)).cast("int").alias("blocks"),
+    ).where("x < y").select("centre", "blocks")
+    block, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = (member.join(split, "centre").join(items, "node")
+              .select("centre", "node", "component", "items", "blocks", block.alias("block"),
+                      other.alias("other"))
+              .where("block <> other or blocks = 1")
+              .select("centre", F.least("block", "other").alias("i"),
+                      F.greatest("block", "other").alias("j"), "node", "component", "items"))
+
+    def connections(group: pa.Table) -> pa.Table:
+        node, component = (group.column(c).to_numpy() for c in ("node", "component"))
+        to = np.arange(len(node))
+        if (component != component[0]).any():
+            sets = [np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in group.column("items")]
+            size, same = np.array([len(x) for x in sets]), common_items(sets)
+            link = same >= similarity * (size[:, None] + size - same) - 1e-9
+            to = least_reachable(link | (component[:, None] == component))
+        new = component != component[to]
+        return pa.table({"a": component[new], "b": component[to][new]})
+
+    rest = blocks.groupBy("centre", "i", "j").applyInArrow(connections, "a long, b long")
+    found = connected_components(first.union(rest))
 
     decided = (sets.select("__id", "__tag", "n", "k1", "k2")
                .join(classes.select("k1", "k2", "n", "node"), ["k1", "k2", "n"], "left")

@@ -26,7 +26,9 @@ def components(nodes: list[int], links: list[tuple[int, int]]) -> dict[int, int]
     return root
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("block_rows", [512, 3])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_rows):
+    monkeypatch.setattr("couplet.llm.near_dedup.BLOCK_ROWS", block_rows)
     rng = random.Random(5)
     vocabulary = ["".join(rng.choice("abcdefÉ") for _ in range(5)) for _ in range(900)]
     texts = []
@@ -38,6 +40,12 @@ def test_near_duplicates_match_all_pairs(spark):
             for _ in range(rng.choice([0, 1, 1, 3])):
                 words[rng.randrange(len(words))] = rng.choice(vocabulary)
             texts.append("\n".join(words).upper().replace("É", "É"))
+    template = [rng.choice(vocabulary) for _ in range(150)]
+    for _ in range(60):  # many similar texts, of which only some are near-duplicates
+        words = list(template)
+        for _ in range(rng.randint(1, 9)):
+            words[rng.randrange(len(words))] = rng.choice(vocabulary)
+        texts.append(" ".join(words))
     texts += ["", None, " \t", "one", "ONE", "one two", "one two", "Two one"]
     sets = {}
     for i, text in enumerate(texts):
