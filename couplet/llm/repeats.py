@@ -10,7 +10,8 @@ choose equal phrases, so nothing is lost when
 1. cells whose phrase occurs once are dropped;
 2. cells that are equal as a whole are settled together;
 3. only where one phrase stands in different cells, one copy of each such
-   cell is split into its windows, which are then compared one by one.
+   cell is split: first into cells of longer phrases, where these are given,
+   and at last into its windows, which are then compared one by one.
 
 Rows leave a batch only after equal cells in it have been merged, so a
 passage copied into very many documents costs one row for each batch.
@@ -41,12 +42,16 @@ _LOW = np.uint64((1 << 32) - 1)
 
 @dataclass(frozen=True)
 class Windows:
-    """What to compare: runs of ``size`` words or bytes, and the length of the
-    phrase that represents them."""
+    """What to compare: runs of ``size`` words or bytes, and the lengths of the
+    phrases that represent them, shortest first."""
 
     unit: str
     size: int
-    phrase: int
+    phrases: tuple[int, ...]
+
+    def __post_init__(self):
+        if not 0 < self.size < 1 << (TAG_BITS - 1):
+            raise ValueError(f"windows of {self.size} items are not supported")
 
     def items(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self.unit == "byte":
@@ -72,20 +77,24 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def cells(items: np.ndarray, offsets: np.ndarray, spec: Windows) -> Cells | None:
-    """First and last window start of each cell, and its phrase's hash."""
-    if len(items) < spec.size:
+def cells(items: np.ndarray, offsets: np.ndarray, size: int, phrase: int,
+          wanted: np.ndarray | None = None) -> Cells | None:
+    """First and last window start of each cell, and its phrase's hash; of the
+    ``wanted`` windows only, if given."""
+    if len(items) < size:
         return None
     hashes = T.RangeHash(items)
-    phrases = hashes.every(spec.phrase)
+    phrases = hashes.every(phrase)
     order = (phrases & ~_LOW) | np.arange(len(phrases), dtype=np.uint64)
-    chosen = _sliding_min(order, spec.size - spec.phrase + 1) & _LOW
+    chosen = _sliding_min(order, size - phrase + 1) & _LOW
     # A window may not cross the end of its document.
     change = np.zeros(len(items) + 1, dtype=np.int32)
-    whole = np.diff(offsets) >= spec.size
+    whole = np.diff(offsets) >= size
     np.add.at(change, offsets[:-1][whole], 1)
-    np.add.at(change, offsets[1:][whole] - spec.size + 1, -1)
+    np.add.at(change, offsets[1:][whole] - size + 1, -1)
     valid = np.cumsum(change[:len(chosen)]) > 0
+    if wanted is not None:
+        valid &= wanted[:len(chosen)]
     new = np.ones(len(chosen) + 1, dtype=bool)
     new[1:-1] = (chosen[1:] != chosen[:-1]) | ~valid[:-1] | ~valid[1:]
     first = np.flatnonzero(new[:-1] & valid)
@@ -100,7 +109,7 @@ def phrase_values(spec: Windows) -> Callable[[pa.RecordBatch], np.ndarray]:
         found = [np.zeros(0, dtype=np.uint64)]
         for lo, hi in T.sections(offsets):
             part = data[offsets[lo]:offsets[hi]]
-            got = cells(*spec.items(part, offsets[lo:hi + 1] - offsets[lo]), spec)
+            got = cells(*spec.items(part, offsets[lo:hi + 1] - offsets[lo]), spec.size, spec.phrases[0])
             if got:
                 found.append(got.phrase)
         return np.concatenate(found)
@@ -149,11 +158,16 @@ def _repeats(rows: DataFrame, keep_first: bool) -> DataFrame:
 
 
 def _spans(rows: DataFrame, spec: Windows) -> DataFrame:
-    start = F.shiftright("place", TAG_BITS)
-    return rows.select(
-        F.col("id").alias("__id"), F.col("place").bitwiseAND((1 << TAG_BITS) - 1).alias("__tag"),
-        F.struct(start.alias("start"), (start + F.col("size") - 1 + spec.size).alias("stop"))
-        .alias("span"))
+    """The items that each row's windows cover, as ``start << TAG_BITS | length``."""
+    tag = F.col("place").bitwiseAND((1 << TAG_BITS) - 1)
+    return rows.select(F.col("id").alias("__id"), tag.alias("__tag"),
+                       (F.col("place") - tag + F.col("size") + spec.size - 1).alias("span"))
+
+
+def _begin_stop(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    spans = lists.flatten().to_numpy()
+    begin = spans >> TAG_BITS
+    return begin, begin + (spans & ((1 << TAG_BITS) - 1))
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
@@ -162,7 +176,7 @@ def _by_document(spans: DataFrame) -> DataFrame:
 
 def with_repeats(docs: DataFrame, spec: Windows, *, keep_first: bool, sketch_rows: int,
                  sketch_bits: int) -> DataFrame:
-    """``docs`` with ``__spans``: the item ranges covered by repeated windows.
+    """``docs`` with ``__spans``: the items covered by repeated windows, packed as in :func:`_spans`.
 
     With ``keep_first``, a window counts as repeated only if it also starts
     earlier (smaller id, or earlier in the same document)."""
@@ -172,25 +186,31 @@ def with_repeats(docs: DataFrame, spec: Windows, *, keep_first: bool, sketch_row
     maybe = docs.sparkSession.sparkContext.broadcast(repeated_values(
         docs.select("text"), phrase_values(spec), rows=sketch_rows, width_bits=sketch_bits))
 
-    def repeated_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = T.flat_text(batch.column("text"))
-            ids, tags = (batch.column(c).to_numpy() for c in ("__id", "__tag"))
-            out = []
-            for lo, hi in T.sections(offsets):
-                part = data[offsets[lo]:offsets[hi]]
-                items, rows = spec.items(part, offsets[lo:hi + 1] - offsets[lo])
-                got = cells(items, rows, spec)
-                if not got:
-                    continue
-                hit = maybe.value(got.phrase)
-                first, last = got.first[hit], got.last[hit]
-                row = np.searchsorted(rows, first, side="right") - 1
-                out.append((got.phrase[hit], got.hashes.between(first, last + spec.size),
-                            ids[lo + row], (first - rows[row] << TAG_BITS) | tags[lo + row],
-                            last - first + 1))
-            if out:
-                yield _merged_batch(*(np.concatenate(c) for c in zip(*out)), keep_first)
+    def cell_rows(phrase: int, within_spans: bool) -> Callable:
+        """Cells of a phrase length: of the windows in the rows' spans, or of all
+        whose phrase may be repeated."""
+        def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                data, offsets = T.flat_text(batch.column("text"))
+                ids, tags = (batch.column(c).to_numpy() for c in ("__id", "__tag"))
+                out = []
+                for lo, hi in T.sections(offsets):
+                    part = data[offsets[lo]:offsets[hi]]
+                    items, rows = spec.items(part, offsets[lo:hi + 1] - offsets[lo])
+                    wanted = covered(batch.column("__spans").slice(lo, hi - lo), rows,
+                                     spec.size - 1) if within_spans else None
+                    got = cells(items, rows, spec.size, phrase, wanted)
+                    if not got:
+                        continue
+                    hit = slice(None) if within_spans else maybe.value(got.phrase)
+                    first, last = got.first[hit], got.last[hit]
+                    row = np.searchsorted(rows, first, side="right") - 1
+                    out.append((got.phrase[hit], got.hashes.between(first, last + spec.size),
+                                ids[lo + row], (first - rows[row] << TAG_BITS) | tags[lo + row],
+                                last - first + 1))
+                if out:
+                    yield _merged_batch(*(np.concatenate(c) for c in zip(*out)), keep_first)
+        return rows_of
 
     half = (spec.size + 1) // 2
 
@@ -200,7 +220,7 @@ def with_repeats(docs: DataFrame, spec: Windows, *, keep_first: bool, sketch_row
             ids, tags = (batch.column(c).to_numpy() for c in ("__id", "__tag"))
             lists = batch.column("__spans")
             ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-            begin, stop = (x.to_numpy() for x in lists.flatten().flatten())
+            begin, stop = _begin_stop(lists)
             out = []
             for lo, hi in T.sections(offsets):
                 part = data[offsets[lo]:offsets[hi]]
@@ -220,24 +240,33 @@ def with_repeats(docs: DataFrame, spec: Windows, *, keep_first: bool, sketch_row
             if out:
                 yield _merged_batch(*(np.concatenate(c) for c in zip(*out)), keep_first)
 
-    found = _repeats(keyed.select("__id", "__tag", "text").mapInArrow(repeated_cells, _ROWS), keep_first)
-    standing = found.where("stands").select("a", "b", "id", "place", "size")
-    mixed = (standing.groupBy("a").agg(F.min("b").alias("b0"), F.max("b").alias("b1"))
-             .where("b0 < b1").select("a"))
-    split = _by_document(_spans(standing.join(mixed, "a"), spec))
-    windows = _repeats(keyed.join(split, ["__id", "__tag"])
-                       .mapInArrow(single_windows, _ROWS), keep_first)
-    spans = _by_document(_spans(found.where("repeated").unionByName(windows.where("repeated")),
-                                spec))
+    def undecided(found: DataFrame) -> DataFrame:
+        """Documents with one copy of each cell whose phrase has other cells too."""
+        standing = found.where("stands").select("a", "b", "id", "place", "size")
+        mixed = (standing.groupBy("a").agg(F.min("b").alias("b0"), F.max("b").alias("b1"))
+                 .where("b0 < b1").select("a"))
+        split = _by_document(_spans(standing.join(mixed, "a"), spec))
+        # All joins read all columns of the documents, so Spark shuffles them once.
+        return keyed.join(split, ["__id", "__tag"])
+
+    found = _repeats(keyed.select("__id", "__tag", "text")
+                     .mapInArrow(cell_rows(spec.phrases[0], False), _ROWS), keep_first)
+    repeated = found.where("repeated")
+    for phrase in spec.phrases[1:]:
+        found = _repeats(undecided(found).mapInArrow(cell_rows(phrase, True), _ROWS), keep_first)
+        repeated = repeated.unionByName(found.where("repeated"))
+    windows = _repeats(undecided(found).mapInArrow(single_windows, _ROWS), keep_first)
+    spans = _by_document(_spans(repeated.unionByName(windows.where("repeated")), spec))
     return keyed.join(spans, ["__id", "__tag"], "left").drop("__id", "__tag")
 
 
-def covered(lists: pa.Array, offsets: np.ndarray) -> np.ndarray:
-    """Which items of a batch lie in a span of their row."""
+def covered(lists: pa.Array, offsets: np.ndarray, short: int = 0) -> np.ndarray:
+    """Which items of a batch lie in a span of their row, leaving out the last
+    ``short`` items of each span."""
     lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    begin, stop = (x.to_numpy() for x in lists.flatten().flatten())
+    begin, stop = _begin_stop(lists)
     base = np.repeat(offsets[:-1], lengths)
     change = np.zeros(offsets[-1] + 1, dtype=np.int32)
     np.add.at(change, begin + base, 1)
-    np.add.at(change, stop + base, -1)
+    np.add.at(change, stop + base - short, -1)
     return np.cumsum(change[:-1]) > 0

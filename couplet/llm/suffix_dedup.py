@@ -18,15 +18,16 @@ def remove_earlier_strings(docs: DataFrame, *, length: int = 100, sketch_rows: i
     earlier: in a document of smaller ``doc_id``, or sooner in the same one.
 
     Prefix doubling on a sparse suffix array: positions are first named by the
-    ``length / 2`` bytes that follow, positions with a name of their own are
-    dropped, and Spark then sorts the pairs of names at offset ``length / 2``,
-    which reach the threshold.  Returns the columns of ``docs`` and ``kept``
+    ``0.4 * length`` bytes that follow, and positions with a name of their own
+    are dropped.  Those left undecided get names of ``length * 5 / 6`` bytes, and
+    Spark at last sorts the pairs of names at offset ``length / 2``, which reach
+    the threshold.  Returns the columns of ``docs`` and ``kept``
     (binary, as a cut may fall inside a character), ``n_bytes``, ``n_removed``
     and ``n_spans`` (runs removed), replacing columns of those names.  Needs
     ``doc_id`` and ``text``.  Rows equal in both count as one document and are
     cut alike; null text is empty; an empty table stays empty."""
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    spec = Windows("byte", length, max(1, length * 2 // 3))
+    spec = Windows("byte", length, (max(1, length * 2 // 5), max(1, length * 5 // 6)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

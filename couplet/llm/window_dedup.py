@@ -25,7 +25,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 35, phrase: int |
     ``doc_id`` and ``text``.  Rows equal in both count as one document; null
     text has no words and gives empty ``kept``; an empty table stays empty."""
     docs = docs.drop("kept", "n_words", "n_removed")
-    spec = Windows("word", window, phrase or max(1, window // 2 - 1))
+    spec = Windows("word", window, (phrase or max(1, window // 2 - 1),))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
