@@ -242,9 +242,10 @@ def with_repeats(docs: DataFrame, spec: Windows, *, keep_first: bool, sketch_row
 
     def undecided(found: DataFrame) -> DataFrame:
         """Documents with one copy of each cell whose phrase has other cells too."""
-        standing = found.where("stands").select("a", "b", "id", "place", "size")
-        mixed = (standing.groupBy("a").agg(F.min("b").alias("b0"), F.max("b").alias("b1"))
-                 .where("b0 < b1").select("a"))
+        standing = found.where("stands").select("a", "id", "place", "size")
+        # One copy stands for each cell (or one from each repeated row), so
+        # counting them finds every phrase that has several cells.
+        mixed = standing.groupBy("a").count().where("count > 1").select("a")
         split = _by_document(_spans(standing.join(mixed, "a"), spec))
         # All joins read all columns of the documents, so Spark shuffles them once.
         return keyed.join(split, ["__id", "__tag"])
