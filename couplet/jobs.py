@@ -135,14 +135,24 @@ def type_distance_stats(spark: SparkSession, root: str) -> DataFrame:
     return _train_stats(spark, root, [feat.K_TYPE])
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written once to the shared folder, for jobs that read them often."""
+    from couplet.plans.scoring import run_folder
+    path = run_folder(rows.sparkSession, "pairs")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def pair_features_train(spark: SparkSession, root: str) -> DataFrame:
     """All 76 columns of train pair features."""
-    return feat.pair_features(loaded_train(spark, root), key_source=Tables(spark, root).train)
+    return feat.pair_features(_stored(loaded_train(spark, root)),
+                              key_source=Tables(spark, root).train)
 
 
 def pair_features_test(spark: SparkSession, root: str) -> DataFrame:
     """All 71 columns of test pair features."""
-    return feat.pair_features(loaded_test(spark, root), key_source=Tables(spark, root).test)
+    return feat.pair_features(_stored(loaded_test(spark, root)),
+                              key_source=Tables(spark, root).test)
 
 
 # ---------------------------------------------------------------- preparation
@@ -482,15 +492,20 @@ def model_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_submission(spark: SparkSession, root: str) -> DataFrame:
-    """Merge new test predictions into a stored submission table by id."""
-    from couplet.plans.scoring import run_folder
+    """Merge the predictions of all test pairs into the stored submission table.
+
+    The table starts as the template and stays under the shared folder, one for
+    each template; a later call updates it by id."""
+    from couplet.session import checkpoint_dir
+    from couplet.sources.store import input_fingerprint
     from couplet.sources.submission import SubmissionTable
-    fs = _features(spark, root)
-    table = SubmissionTable(spark, run_folder(spark, "submission-table"))
-    table.initialise(fs.tables.sample_submission)
-    batch = fs.stacked_test.select("id", F.col("prediction").alias("scalar_coupling_constant"))
-    table.merge(batch)
-    return table.merge(batch)
+    from couplet.sources.tables import table_path
+    tables = Tables(spark, root)
+    template = input_fingerprint(spark, [table_path(root, "sample_submission")])
+    table = SubmissionTable(
+        spark, f"{checkpoint_dir(spark).rstrip('/')}/couplet/submission-{template[:16]}")
+    table.initialise(tables.sample_submission)
+    return table.merge(score_test_pairs(spark, root).join(tables.test, "id", "left_semi"))
 
 
 def end_to_end_submission(spark: SparkSession, root: str) -> DataFrame:
@@ -520,11 +535,15 @@ def ingest_source_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """The first five loaded pairs of each split in id order, with distance."""
+    """The first five loaded pairs of each split in id order, with distance.
+
+    Left joins drop no pair, so only the first five are joined."""
     from couplet.plans.profile import preview
     cols = ["id", "molecule_name", "atom_index_0", "atom_index_1", "type", "dist"]
-    tr = preview(feat.with_distance(loaded_train(spark, root)).select(*cols))
-    te = preview(feat.with_distance(loaded_test(spark, root)).select(*cols))
+    t = Tables(spark, root)
+    tr = preview(feat.with_distance(load_train_pairs(
+        preview(t.train), t.contributions, t.structures)).select(*cols))
+    te = preview(feat.with_distance(load_test_pairs(preview(t.test), t.structures)).select(*cols))
     return (tr.select(F.lit("train").alias("split"), *cols)
             .unionByName(te.select(F.lit("test").alias("split"), *cols)))
 
@@ -535,3 +554,10 @@ def training_error_by_type(spark: SparkSession, root: str) -> DataFrame:
     from couplet.models.stacking import errors_by_type
     fs = _features(spark, root)
     return errors_by_type(fs.stacked, fs.tables.train)
+
+
+def property_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Per coupling type, how atom charges, shielding and energy go with the target."""
+    from couplet.plans.properties import property_correlations as run
+    t = Tables(spark, root)
+    return run(t.train, t.mulliken_charges, t.magnetic_shielding_tensors, t.potential_energy)

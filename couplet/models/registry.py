@@ -86,7 +86,9 @@ class FeatureSet:
         return feat.pair_features(self.loaded_test, key_source=self.tables.test)
 
     def _build_prepared(self) -> None:
-        train_features = self.train_features.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = [df.persist(StorageLevel.MEMORY_AND_DISK)
+                for df in (self.loaded_train, self.loaded_test, self.train_features)]
+        train_features = self.train_features
         preparation = prep.fit_preparation(train_features, self.test_features,
                                            self.tables.train, self.tables.test)
 
@@ -99,7 +101,8 @@ class FeatureSet:
             "prepared_train": preparation.inputs(train_features),
             "prepared_test": preparation.inputs(self.test_features),
         }, before_marker=save_stages)
-        train_features.unpersist()
+        for df in kept:
+            df.unpersist()
 
     def ensure_prepared(self) -> bool:
         """Build the store unless a complete one exists; True if it was built."""

@@ -8,7 +8,6 @@ count or the coupling type.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,23 +124,18 @@ def with_geometry(pairs: DataFrame) -> DataFrame:
 
 def pair_features(loaded: DataFrame, specs: list[GroupStat] | None = None, *,
                   key_source: DataFrame | None = None, rows_per_task: int = 1_000_000,
-                  sample_fraction: float = 0.01,
-                  persist: bool = True) -> DataFrame:
+                  sample_fraction: float = 0.01) -> DataFrame:
     """Loaded pairs -> geometry plus group statistics (all 53 by default).
 
     Train (18 loaded columns) gives 76 columns, test (13) gives 71.
     ``key_source`` is the pair table before atoms were attached; hot keys
     are estimated from it so that estimating them does not repeat the
-    joins.  With ``persist`` the joined rows are kept (memory, then disk)
-    for the statistic branches; a lost block is recomputed from lineage.
+    joins.  Every family of statistics reads ``loaded`` again: for many
+    families, pass stored or persisted rows, which the caller releases.
     The other keywords tune salting (see
     :func:`couplet.operators.group_stats.attach_group_stats`)."""
     specs = PAIR_STATS if specs is None else specs
     rows = with_geometry(loaded)
-    if persist:
-        # Every statistic family reads the rows; keep them once instead of
-        # repeating the joins that produced them in each branch.
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     used = {tuple(s.keys) for s in specs}
     batches = [[k for k in b if k in used] for b in PAIR_STAT_BATCHES]
     batches = [b for b in batches if b]

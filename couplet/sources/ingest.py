@@ -3,10 +3,11 @@ not fit.
 
 Columns bind by header name (text files) or by column name (Parquet); a
 missing required file or column fails the job before anything is written.
+In text files an empty field is null, and a quoted empty field is empty text.
 Values are converted with ``try_cast``; a row is rejected when a value is
 present but does not convert, or when a column the table promises to fill
-is null.  Accepted rows are written as one Parquet table per source, and
-rejected rows keep their original text with the table name and reason.
+is null.  Accepted rows are written as one Parquet table per source, named
+so that :class:`~couplet.sources.tables.Tables` reads the folder, and rejected rows keep their original text with the table name and reason.
 """
 
 from __future__ import annotations
@@ -18,12 +19,26 @@ from pyspark.sql.types import StringType
 
 from couplet.sources.schemas import REQUIRED, SCHEMAS
 from couplet.sources.store import path_exists
+from couplet.sources.tables import table_path
+
+# Stands for a quoted empty field while a text file is read; a code point that
+# Unicode keeps out of texts.
+EMPTY_TEXT = "\ufdd0"
+
+
+def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+    """A headered, comma-separated file (or folder of such files) as text columns.
+
+    Quotes inside a field are doubled and fields may hold line breaks, so a
+    file is read by one task: give large tables as folders of files."""
+    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, quote='"',
+                         escape='"', emptyValue=EMPTY_TEXT)
+    return raw.select(*[F.when(F.col(f"`{c}`") == EMPTY_TEXT, "").otherwise(F.col(f"`{c}`"))
+                        .alias(c) for c in raw.columns])
 
 
 def _read_raw(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return spark.read.parquet(path)
+    return read_text_table(spark, path) if fmt == "csv" else spark.read.parquet(path)
 
 
 def check_rows(raw: DataFrame, table: str) -> DataFrame:
@@ -36,17 +51,15 @@ def check_rows(raw: DataFrame, table: str) -> DataFrame:
     typed, reasons = [], []
     for f in schema.fields:
         src = F.col(f.name)
-        text = src.cast(StringType())
         val = src.try_cast(f.dataType)
-        present = src.isNotNull() & (F.trim(text) != "") if isinstance(
-            raw.schema[f.name].dataType, StringType) else src.isNotNull()
-        reasons.append(F.when(present & val.isNull(), F.lit(f"unparsable {f.name}")))
+        reasons.append(F.when(src.isNotNull() & val.isNull(), F.lit(f"unparsable {f.name}")))
         if f.name in REQUIRED[table]:
-            reasons.append(F.when(~present, F.lit(f"null {f.name}")))
-        typed.append(F.when(present, val).alias(f.name))
+            reasons.append(F.when(src.isNull(), F.lit(f"null {f.name}")))
+        typed.append(val.alias(f.name))
     reason = F.coalesce(*reasons)
     raw_text = F.to_json(F.struct(*[F.col(f.name).cast(StringType()) for f in schema.fields]))
-    return raw.select(*typed, reason.alias("__reason"), raw_text.alias("__raw"))
+    return raw.select(*typed, reason.alias("__reason"),
+                      F.when(reason.isNotNull(), raw_text).alias("__raw"))
 
 
 def ingest(spark: SparkSession, sources: dict[str, str], out_root: str, quarantine_root: str,
@@ -58,15 +71,17 @@ def ingest(spark: SparkSession, sources: dict[str, str], out_root: str, quaranti
             raise ValueError(f"unknown table {table}")
         if not path_exists(spark, path):
             raise FileNotFoundError(f"{table}: source file missing: {path}")
+    rows = {table: check_rows(_read_raw(spark, path, fmt), table)
+            for table, path in sources.items()}
     report = []
-    for table, path in sources.items():
-        checked = check_rows(_read_raw(spark, path, fmt), table).persist(StorageLevel.DISK_ONLY)
+    for table, checked in rows.items():
+        checked = checked.persist(StorageLevel.DISK_ONLY)
         accepted = checked.where(F.col("__reason").isNull()).drop("__reason", "__raw")
         rejected = checked.where(F.col("__reason").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col("__reason").alias("reason"),
             F.col("__raw").alias("row"))
-        accepted.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{table}")
-        rejected.write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/{table}")
+        accepted.write.mode("overwrite").parquet(table_path(out_root, table))
+        rejected.write.mode("overwrite").parquet(table_path(quarantine_root, table))
         counts = checked.agg(F.count(F.lit(1)).alias("read"),
                              F.count("__reason").alias("rejected")).collect()[0]
         checked.unpersist()

@@ -80,3 +80,18 @@ def test_hand_fixture(spark):
     assert got[0]["molecule_atom_1_dist_mean"] == 3.5
     assert got[4]["molecule_atom_1_dist_mean"] is None
     assert got[4]["molecule_atom_index_0_dist_mean"] is None
+
+
+def test_feature_jobs_leave_nothing_cached(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    cached = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    before = cached()
+    jobs.pair_features_test(spark, root).count()
+    jobs.molecule_stats(spark, root).count()
+    assert cached() <= before
+
+
+def test_one_statistic_reads_only_its_columns(spark, data_dir):
+    plan = jobs.type_prefix_distance_stats(spark, f"{data_dir}/sf0.001")
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "mulliken" not in text and "scalar_coupling_constant" not in text and "fc#" not in text

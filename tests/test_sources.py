@@ -32,10 +32,10 @@ def test_csv_ingest_binds_by_header_and_quarantines(spark, scratch):
     report = ingest(spark, {"test": src}, f"{scratch}/out", f"{scratch}/bad", fmt="csv").collect()
     assert [(r.table_name, r.rows_read, r.rows_rejected, r.rows_written) for r in report] == [
         ("test", 4, 2, 2)]
-    good = spark.read.parquet(f"{scratch}/out/test").orderBy("id").collect()
+    good = spark.read.parquet(f"{scratch}/out/test.parquet").orderBy("id").collect()
     assert [(r.id, r.atom_index_0, r.atom_index_1, r.type) for r in good] == [
         (1, 1, 0, "1JHC"), (4, 1, 3, "3JHC")]
-    bad = {r.reason for r in spark.read.parquet(f"{scratch}/bad/test").collect()}
+    bad = {r.reason for r in spark.read.parquet(f"{scratch}/bad/test.parquet").collect()}
     assert bad == {"unparsable id", "null type"}
 
 
