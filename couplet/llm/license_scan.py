@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from couplet.llm.text import identified
-from couplet.session import checkpoint_dir
-
 #: Words of the scan: letters, digits and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -65,42 +60,39 @@ def _phrase_places(words: Column) -> Column:
     return F.transform(starts, lambda i: F.struct(i.cast("long").alias("at"), label(i).alias("label")))
 
 
-def matching_notices(docs: DataFrame, notices: dict[str, list[str]], threshold: float) -> DataFrame:
-    """Label and containment of every notice found in a line of ``docs``: the
-    share of the notice's distinct words that the line has, if at least
+def _matching_notices(words: Column, notices: dict[str, list[str]], threshold: float) -> Column:
+    """Label and containment of every notice found in ``words``: the largest
+    share of the notice's distinct words that a block has, if at least
     ``threshold``.
 
-    An exact set-similarity join.  Words are ordered by how many lines have
-    them, rarest first.  A line can only reach the threshold if it has one of a
-    notice's first words in that order, enough words of notices, and enough of
-    them left from the first shared word on.  ``notices`` is a short list that
-    every task can hold."""
-    spark = docs.sparkSession
-    listed = spark.createDataFrame([(label, text) for label, texts in notices.items() for text in texts],
-                                   "label string, notice string")
-    listed = [(r.label, r.words) for r in listed.select(
-        "label", F.array_distinct(_words(F.col("notice"))).alias("words")).collect()]
-    vocabulary = sorted({word for _, words in listed for word in words})
-    lines = docs.select("__id", "__tag", F.explode(F.split("text", "\n")).alias("line")).select(
-        "__id", "__tag", F.array_intersect(F.lit(vocabulary), _words(F.col("line"))).alias("known"))
-    fewest = min(ceil(threshold * len(words) - 1e-9) for _, words in listed)
-    lines = lines.where(F.size("known") >= fewest).checkpoint()
-    counts = dict(lines.select(F.explode("known")).groupBy("col").count().collect())
-    order = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
-    index = []
-    for label, words in listed:
-        words = sorted(words, key=order.index)
-        need = ceil(threshold * len(words) - 1e-9)
-        index += [(word, at, label, words, need) for at, word in enumerate(words[:len(words) - need + 1])]
-    notice = spark.createDataFrame(
-        index, "word string, position int, label string, words array<string>, need int")
-    probes = lines.withColumn("known", F.array_intersect(F.lit(order), "known")).select(
-        "*", F.posexplode("known").alias("at", "word"))
-    left = F.least(F.size("known") - F.col("at"), F.size("words") - F.col("position"))
-    shared = F.size(F.array_intersect("known", "words"))
-    return (probes.join(F.broadcast(notice), "word").where(left >= F.col("need"))
-            .where(shared >= F.col("need"))
-            .select("__id", "__tag", "label", (shared / F.size("words")).alias("contained")))
+    A block is a run of three times the notice's words.  Blocks start one notice
+    apart, so all that stands within twice its words is in one of them.  Only
+    notices of which the whole document has enough words are looked for in
+    blocks.  ``notices`` is a short list that every task can hold."""
+    listed = []
+    for label, texts in notices.items():
+        for text in texts:
+            own = _words(F.lit(text))
+            distinct = F.array_distinct(own)
+            need = F.ceil(F.size(distinct) * threshold - 1e-9).cast("int")
+            listed.append(F.struct(F.lit(label).alias("label"), distinct.alias("words"),
+                                   F.size(own).alias("length"), need.alias("need")))
+    if not listed:
+        return F.array().cast("array<struct<label:string,contained:double>>")
+    vocabulary = F.array_distinct(F.flatten(F.array(*(n["words"] for n in listed))))
+
+    def contained(notice: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words), notice["length"])
+        shared = F.array_max(F.transform(starts, lambda i: F.size(
+            F.array_intersect(F.slice(words, i, notice["length"] * 3), notice["words"]))))
+        return F.struct(notice["label"].alias("label"), (shared / F.size(notice["words"])).alias("contained"),
+                        (shared >= notice["need"]).alias("enough"))
+
+    likely = F.flatten(F.transform(F.array(F.array_intersect(vocabulary, words)), lambda known: F.filter(
+        F.array(*listed), lambda n: (F.size(known) >= n["need"])
+        & (F.size(F.array_intersect(known, n["words"])) >= n["need"]))))
+    found = F.filter(F.transform(likely, contained), lambda n: n["enough"])
+    return F.transform(found, lambda n: F.struct(n["label"].alias("label"), n["contained"].alias("contained")))
 
 
 def scan_licenses(docs: DataFrame, *, notices: dict[str, list[str]] = NOTICES,
@@ -108,27 +100,25 @@ def scan_licenses(docs: DataFrame, *, notices: dict[str, list[str]] = NOTICES,
     """``docs`` without ``text`` but with ``n_words``, ``places`` (start word and
     label of every phrase of :data:`PHRASES`), ``labels`` (sorted; from phrases
     and from ``notices``) and ``score`` (1 for a phrase, else the best share of
-    a notice's words found in a line, else 0).
-
-    See :func:`matching_notices` for ``threshold``.  Needs ``doc_id`` and
-    ``text``.  Null text is empty, repeated rows get equal results, columns with
-    the names added are replaced, and an empty table stays empty."""
-    checkpoint_dir(docs.sparkSession)
-    keyed = identified(docs.drop("n_words", "places", "labels", "score"))
-    found = matching_notices(keyed, notices, threshold).groupBy("__id", "__tag").agg(
-        F.collect_set("label").alias("__found"), F.max("contained").alias("__contained"))
+    a notice's words found close together, else 0).
+
+    Notices may be wrapped over lines and stand in comments.  See
+    :func:`_matching_notices` for ``threshold``.  Needs ``text``.  Null text is
+    empty, columns with the names added are replaced, and an empty table stays
+    empty."""
+    docs = docs.drop("n_words", "places", "labels", "score")
     # Only texts with a phrase's last word can hold a phrase.
     may_hold = F.lower("text").contains("license")
     none = F.array().cast("array<struct<at:bigint,label:string>>")
     words = F.element_at(F.transform(F.array(_words(F.coalesce("text", F.lit("")))), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
-        F.when(may_hold, _phrase_places(w)).otherwise(none).alias("places"))), 1)
-    own = [c for c in keyed.columns if c != "text"]
-    base = F.transform("places", lambda p: p["label"])
-    return (keyed.select(*own, words.alias("__words")).select(*own, "__words.*")
-            .join(found, ["__id", "__tag"], "left")
-            .withColumn("labels", F.array_sort(F.array_union(
-                base, F.coalesce("__found", F.array().cast("array<string>")))))
+        F.when(may_hold, _phrase_places(w)).otherwise(none).alias("places"),
+        F.when(F.size(w) > 0, _matching_notices(w, notices, threshold)).alias("found"))), 1)
+    own = [c for c in docs.columns if c != "text"]
+    found = F.coalesce("__words.found", F.array().cast("array<struct<label:string,contained:double>>"))
+    return (docs.select(*own, words.alias("__words"))
+            .select(*own, "__words.n_words", "__words.places", found.alias("__found"))
+            .withColumn("labels", F.array_sort(F.array_union("places.label", "__found.label")))
             .withColumn("score", F.when(F.size("places") > 0, 1.0).otherwise(
-                F.coalesce("__contained", F.lit(0.0))))
-            .drop("__id", "__tag", "__found", "__contained"))
+                F.coalesce(F.array_max("__found.contained"), F.lit(0.0))))
+            .drop("__found"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
 
-from couplet.llm.license_scan import NOTICES, scan_licenses
+from couplet.llm.license_scan import NOTICES, PHRASES, scan_licenses
 from couplet.llm.near_dedup import near_duplicates
 from couplet.llm.token_files import document_tokens
 from couplet.llm.vector_dedup import near_vectors
@@ -110,8 +111,20 @@ def test_license_scan_finds_phrases_and_notices(spark):
     notices = {k: [" ".join(w for w in n.split() if rng.random() < 0.95) for n in v] for k, v in NOTICES.items()}
     lines = spark.createDataFrame([(i, n) for i, n in enumerate(sum(notices.values(), []))], "doc_id long, text string")
     for r, text in zip(sorted(scan_licenses(lines).collect()), sum(notices.values(), [])):
-        assert r.labels == sorted(k for k, v in NOTICES.items() if any(
-            len(words(n) & words(text)) >= 0.9 * len(words(n)) for n in v))
+        phrases = {k for phrase, k in PHRASES.items() if phrase in text.lower()}
+        assert r.labels == sorted(phrases | {k for k, v in NOTICES.items() if any(
+            len(words(n) & words(text)) >= 0.9 * len(words(n)) for n in v)})
+
+
+@pytest.mark.parametrize("prefix", ["", "# ", " * ", "dnl "])
+def test_license_scan_finds_wrapped_notices(spark, prefix):
+    filler = "\n".join(f"line {i} of other words" for i in range(40))
+    notices = [(k, n) for k in ("bsd", "mit", "gpl") for n in NOTICES[k]]
+    texts = [f"{filler}\n{textwrap.indent(textwrap.fill(n, 60), prefix)}\n{filler}" for _, n in notices]
+    scattered = f"\n{filler}\n".join(NOTICES["bsd"][0].split())
+    docs = spark.createDataFrame(list(enumerate([*texts, scattered])), "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(docs).collect()}
+    assert got == {i: ([k], 1.0) for i, (k, _) in enumerate(notices)} | {len(notices): ([], 0.0)}
 
 
 @pytest.mark.parametrize("block", [3, 1000])
