@@ -15,7 +15,9 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-#: Usual notices of each licence.
+#: Usual notices of each licence.  Versions and variants that share a label are
+#: left out, so that one notice finds them all.  Where one word tells a licence
+#: from another, the notice is short enough to need every word.
 NOTICES = {
     "mit": [
         "Released under the MIT License",
@@ -31,9 +33,31 @@ NOTICES = {
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
+        "Licensed under the BSD License",
+        "governed by a BSD-style license",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies",
+    ],
+    "mpl": ["subject to the Mozilla Public License"],
+    "epl": ["available under the terms of the Eclipse Public License"],
+    "cddl": ["subject to the terms of the Common Development and Distribution License"],
+    "boost": ["Distributed under the Boost Software License"],
+    "zlib": [
+        "The origin of this software must not be misrepresented; you must not claim that you wrote "
+        "the original software",
+    ],
+    "unlicense": ["free and unencumbered software released into the public domain"],
+    "cc0": [
+        "has waived all copyright and related or neighboring rights",
+        "CC0 1.0 Universal",
     ],
     "creative-commons": [
-        "Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Licensed under CC BY-NC 4.0",
+        "Licensed under CC BY",
+        "Licensed under Creative Commons Attribution",
+        "To view a copy of this license, visit https://creativecommons.org/licenses/by",
     ],
 }
 

@@ -127,6 +127,25 @@ def test_license_scan_finds_wrapped_notices(spark, prefix):
     assert got == {i: ([k], 1.0) for i, (k, _) in enumerate(notices)} | {len(notices): ([], 0.0)}
 
 
+def test_license_scan_knows_common_licenses(spark):
+    texts = {
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["mpl"],
+        "The contents of this file are subject to the Netscape Public License": [],
+        "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is "
+        "hereby granted, provided that the above\ncopyright notice and this permission notice appear in all "
+        "copies.": ["isc"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "To the extent possible under law, Ada has waived all copyright and related or neighboring rights to "
+        "Poems.": ["cc0"],
+        "This work is licensed under CC BY-ND 4.0": ["creative-commons"],
+        "Licensed under CC BY-NC-SA 3.0": ["creative-commons"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 2.5 Generic License.":
+            ["creative-commons"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
+
+
 @pytest.mark.parametrize("block", [3, 1000])
 def test_token_counts_of_files(spark, scratch, block):
     rng = np.random.default_rng(7)
