@@ -101,7 +101,7 @@ def least_reachable(link: np.ndarray) -> np.ndarray:
 
 
 def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.8, bands: int = 24,
-                    band_size: int = 4, slack: float = 0.15) -> DataFrame:
+                    band_size: int = 4, slack: float = 0.25) -> DataFrame:
     """``docs`` with ``n_shingles``, ``component_id`` and ``kept``.
 
     Two documents are linked if their sets of ``shingle``-word shingles (A-Z in
@@ -117,7 +117,9 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
     they are compared with each other on the full sets, two blocks of members in
     a task, which returns only what connects them.
     A pair at the threshold shares no bucket with a chance of
-    ``(1 - similarity ** band_size) ** bands``, about 3 in a million.
+    ``(1 - similarity ** band_size) ** bands``, about 3 in a million.  The
+    estimate drops it with a chance of about 1 in 100 million, so banding makes
+    up nearly all of the combined chance.
 
     Needs ``doc_id`` and ``text``; replaces columns of the names it adds.
     Documents without words are linked with nothing.  A row without id counts

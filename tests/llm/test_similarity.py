@@ -67,6 +67,18 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_rows):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_near_duplicates_with_misleading_sketches(spark):
+    """Pairs that share 40 of 50 shingles, but few registers for that."""
+    texts = []
+    for seed in (3779, 8490, 14949, 24866):
+        rng = random.Random(seed)
+        words = [f"{rng.randrange(1 << 32):x}" for _ in range(54)]
+        texts += [" ".join(words[:49]), " ".join(words[:44] + words[49:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(150, 16))
