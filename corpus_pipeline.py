@@ -31,7 +31,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return near_duplicates(docs).where("kept").select(*docs.columns)
+    """One document of each group, also where rows are repeated or have no id."""
+    kept = near_duplicates(docs).where("kept")
+    return kept.groupBy("component_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
 
 
 def documents_without_earlier_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
