@@ -73,9 +73,9 @@ def near_vectors(vectors: DataFrame, *, cosine: float = 0.9, blocks: int = 4,
     forest, never all pairs.
 
     Needs ``vec_id`` and ``embedding``; replaces columns of the names it adds.
-    Equal vectors are merged first.  Vectors that are null, empty, zero, of
-    another length than the first, or hold null or non-finite numbers link with
-    nothing.  Each repeated row counts as a vector.  An empty table stays empty."""
+    Equal vectors are merged first.  Vectors link only with others of their
+    length, and each length is joined on its own.  Vectors that are null, empty,
+    zero, or hold null or non-finite numbers link with nothing.  Each repeated row counts as a vector.  An empty table stays empty."""
     spark = vectors.sparkSession
     checkpoint_dir(spark)
     vectors = vectors.drop("n_links", "component_id", "kept")
@@ -87,18 +87,18 @@ def near_vectors(vectors: DataFrame, *, cosine: float = 0.9, blocks: int = 4,
     classes = keyed.where("__k1 is not null").groupBy("__k1", "__k2").agg(
         F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"),
         F.first(e).alias("x")).where("node is not null").checkpoint()
-    total = classes.count()
+    lengths = classes.groupBy(F.size("x").alias("size")).count().orderBy("size").collect()
     empty = "node long, links long, root long"
     found = spark.createDataFrame([], empty)
-    if total:
+    for size, total in lengths:
+        alike = classes.where(F.size("x") == size)
         share = min(1.0, sample_rows / total)
-        sample = [r.x for r in classes.where(
+        sample = [r.x for r in alike.where(
             F.pmod(F.xxhash64("node"), F.lit(1 << 20)) <= int(share * (1 << 20))).select("x").collect()]
-        size = len(sample[0]) if sample else len(classes.select("x").first().x)
         rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))[0]
         unit = lambda x: x / np.linalg.norm(x / np.abs(x).max(axis=1, keepdims=True), axis=1,
                                             keepdims=True) / np.abs(x).max(axis=1, keepdims=True)
-        rows = np.array([x for x in sample if len(x) == size]).reshape(-1, size)
+        rows = np.array(sample).reshape(-1, size)
         cuts = np.linspace(0, size, min(blocks, size) + 1).astype(int)
         depth = max(0, int(np.ceil(np.log2(total / region_rows))))
         tiles = [Regions.fit(unit(rows) @ rotation, slice(a, b), depth) for a, b in zip(cuts, cuts[1:])]
@@ -169,10 +169,11 @@ def near_vectors(vectors: DataFrame, *, cosine: float = 0.9, blocks: int = 4,
                         [pa.array(names[used]), pa.array(count[used]), pa.array(names[root[used]])],
                         names=["node", "links", "root"])
 
-        found = (classes.where(F.size("x") == size).select("node", "copies", "x").mapInArrow(
+        linked = (alike.select("node", "copies", "x").mapInArrow(
             spread, "block int, box int, visits int, node long, copies long, v binary")
             .repartition("block", "box").sortWithinPartitions("block", "box", "visits")
             .mapInArrow(compare, empty).checkpoint())
+        found = linked if size == lengths[0]["size"] else found.union(linked)
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     known = (classes.select("__k1", "__k2", "node", "copies").join(counts, "node", "left")

@@ -128,6 +128,14 @@ def test_license_scan_finds_phrases_and_notices(spark):
             len(words(n) & words(text)) >= 0.9 * len(words(n)) for n in v)})
 
 
+def test_near_vectors_of_mixed_lengths(spark):
+    rows = [(0, [1.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.1, 0.0]),
+            (5, [0.0, 0.0, 1.0]), (6, [2.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(vectors).collect()}
+    assert got == {0: (1, 0), 1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (1, 0)}
+
+
 @pytest.mark.parametrize("prefix", ["", "# ", " * ", "dnl "])
 def test_license_scan_finds_wrapped_notices(spark, prefix):
     filler = "\n".join(f"line {i} of other words" for i in range(40))
