@@ -39,8 +39,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def documents_without_earlier_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with the remaining text.  Characters cut in two are dropped,
     and so are documents of which nothing is left."""
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = remove_earlier_strings(docs).where("n_removed = 0 or n_removed < n_bytes")
+    text = F.col("kept").cast("string")
+    cut = remove_earlier_strings(docs, whole_characters=True).where("n_removed = 0 or n_removed < n_bytes")
     text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("text"))
     return cut.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
 

@@ -13,7 +13,7 @@ from couplet.llm.repeats import Windows, covered, with_repeats
 
 
 def remove_earlier_strings(docs: DataFrame, *, length: int = 100, sketch_rows: int = 1,
-                           sketch_bits: int = 28) -> DataFrame:
+                           sketch_bits: int = 28, whole_characters: bool = False) -> DataFrame:
     """Drop every byte covered by a string of ``length`` bytes that also starts
     earlier: in a document of smaller ``doc_id``, or sooner in the same one.
 
@@ -22,7 +22,8 @@ def remove_earlier_strings(docs: DataFrame, *, length: int = 100, sketch_rows: i
     are dropped.  Those left undecided get names of ``length * 5 / 6`` bytes, and
     Spark at last sorts the pairs of names at offset ``length / 2``, which reach
     the threshold.  Returns the columns of ``docs`` and ``kept``
-    (binary, as a cut may fall inside a character), ``n_bytes``, ``n_removed``
+    (binary, as a cut may fall inside a character; with ``whole_characters`` the
+    rest of such a character is removed and counted too), ``n_bytes``, ``n_removed``
     and ``n_spans`` (runs removed), replacing columns of those names.  Needs
     ``doc_id`` and ``text``.  Rows equal in both count as one document and are
     cut alike; null text is empty; an empty table stays empty."""
@@ -33,6 +34,11 @@ def remove_earlier_strings(docs: DataFrame, *, length: int = 100, sketch_rows: i
         for batch in batches:
             data, offsets = T.flat_text(batch.column("text"))
             gone = covered(batch.column("__spans"), offsets)
+            if whole_characters:
+                character = np.cumsum((data & 0xC0) != 0x80)
+                cut_into = np.zeros(len(data) + 1, dtype=bool)
+                cut_into[character[gone]] = True
+                gone = cut_into[character]
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
             filled = offsets[:-1][np.diff(offsets) > 0]

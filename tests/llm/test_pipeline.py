@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import distinct_documents
+from corpus_pipeline import distinct_documents, documents_without_earlier_strings
 
 
 def test_one_row_of_each_group_stays(spark, scratch):
@@ -11,3 +11,13 @@ def test_one_row_of_each_group_stays(spark, scratch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = [tuple(r) for r in distinct_documents(spark, docs, scratch).collect()]
     assert sorted(got, key=str) == sorted([(1, a), (None, b), (3, c), (None, None), (4, "")], key=str)
+
+
+def test_only_characters_cut_in_two_are_dropped(spark, scratch):
+    shared = " ".join(f"word{i}" for i in range(20))
+    # Made up for the test: a replacement character that stood in the text, and
+    # two letters that share their first byte.
+    rows = [(1, f"{shared}é"), (2, f"a\ufffdb{shared}è end")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in documents_without_earlier_strings(spark, docs, scratch).collect()}
+    assert got == {1: (rows[0][1], len(rows[0][1])), 2: ("a\ufffdb end", 7)}
