@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from couplet.llm.disclosure import KINDS, find_disclosures, spans_text
+from couplet.llm.lexical_search import search_documents
 from couplet.llm.license_scan import scan_licenses
 from couplet.llm.mixing import mix_sources
 from couplet.llm.near_dedup import near_duplicates
@@ -86,3 +88,18 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(at).alias("first_word"), F.array_max(at).alias("last_word"),
         labels(F.transform("places", lambda p: p["label"])).alias("base_labels"),
         labels(F.col("labels")).alias("labels"), "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, or terms that disclose it."""
+    of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return find_disclosures(_documents(spark, folder, "doc_id", "text")).select(
+        "doc_id", *counts, F.sha2(spans_text(of_kind(*KINDS)), 256).alias("base_sha256"),
+        spans_text(F.col("spans")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text")
+    return search_documents(_documents(spark, folder, "doc_id", "text"), items, best=50)
