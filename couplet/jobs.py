@@ -561,3 +561,32 @@ def property_correlations(spark: SparkSession, root: str) -> DataFrame:
     from couplet.plans.properties import property_correlations as run
     t = Tables(spark, root)
     return run(t.train, t.mulliken_charges, t.magnetic_shielding_tensors, t.potential_energy)
+
+
+# ---------------------------------------------------------------- atoms and molecules
+
+def nearby_atoms(spark: SparkSession, root: str) -> DataFrame:
+    """Every two atoms of a molecule that are at most 3 angstrom apart."""
+    from couplet.operators.neighbours import distinct_points, points_within
+    atoms = distinct_points(Tables(spark, root).structures, "molecule_name", "atom_index")
+    return points_within(atoms, 3.0)
+
+
+def predict_atom_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Known and predicted partial charge of every atom; saves the model."""
+    from couplet.plans.atom_properties import predict_charges
+    from couplet.plans.scoring import run_folder, save_model
+    t = Tables(spark, root)
+    charges, model = predict_charges(t.structures, t.mulliken_charges)
+    save_model(model, run_folder(spark, "charge-model"))
+    return charges
+
+
+def predict_molecule_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Known and predicted potential energy of every molecule; saves the model."""
+    from couplet.plans.atom_properties import predict_energies
+    from couplet.plans.scoring import run_folder, save_model
+    t = Tables(spark, root)
+    energies, model = predict_energies(t.structures, t.potential_energy)
+    save_model(model, run_folder(spark, "energy-model"))
+    return energies
