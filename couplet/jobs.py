@@ -590,3 +590,53 @@ def predict_molecule_energy(spark: SparkSession, root: str) -> DataFrame:
     energies, model = predict_energies(t.structures, t.potential_energy)
     save_model(model, run_folder(spark, "energy-model"))
     return energies
+
+
+# ---------------------------------------------------------------- unseen molecules
+
+def held_out_molecule_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Each train pair predicted by a stacked model fitted without its molecule.
+
+    Errors per fold and per coupling type are written beside the predictions."""
+    from couplet.models.held_out import errors_by, predict_held_out
+    from couplet.plans.prepare import fit_type_encoder
+    from couplet.plans.scoring import run_folder
+    t = Tables(spark, root)
+    folder = run_folder(spark, "held-out")
+    held = predict_held_out(pair_features_train(spark, root), fit_type_encoder(t.train, t.test), folder)
+    for group in ("fold", "type"):
+        errors_by(held, t.train, group).write.parquet(f"{folder}/errors_by_{group}")
+    return held
+
+
+def per_type_submission(spark: SparkSession, root: str) -> DataFrame:
+    """Submission by one model per coupling type, which also sees predicted charges and
+    energies.  Models and train errors per type are saved beside it."""
+    from couplet.models.held_out import errors_by
+    from couplet.plans.per_type import fit_by_type, score_by_type, with_properties
+    from couplet.plans.scoring import fill_template, run_folder
+    from couplet.sources.submission import read_submission, write_submission
+    fs = _features(spark, root)
+    t = fs.tables
+    folder = run_folder(spark, "per-type")
+    charges, energies = predict_atom_charges(spark, root), predict_molecule_energy(spark, root)
+    train = with_properties(t.train, fs.stacked.train_scored, charges, energies)
+    models = fit_by_type(train, folder)
+    test = with_properties(t.test, fs.stacked_test, charges, energies)
+    errors_by(score_by_type(train, models), t.train, "type").write.parquet(f"{folder}/train_errors")
+    scored = fill_template(t.sample_submission, score_by_type(test, models).select("id", "prediction"))
+    return read_submission(spark, write_submission(scored, f"{folder}/submission.csv"))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each of the 51 prepared inputs differs between train and test."""
+    from couplet.plans.drift import feature_drift as run
+    fs = _features(spark, root)
+    return run(fs.prepared_train, fs.prepared_test, feat.MODEL_INPUTS)
+
+
+def bond_path_length(spark: SparkSession, root: str) -> DataFrame:
+    """Bonds between the two atoms of each pair, beside the count its type claims."""
+    from couplet.plans.bonds import bond_path_length as run
+    t = Tables(spark, root)
+    return run(pairs_of_both_splits(t.train, t.test), t.structures)

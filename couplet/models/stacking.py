@@ -57,19 +57,25 @@ class StackedFit:
     def forest(self, name: str):
         return self.fits[name].model
 
+    def release(self) -> None:
+        """Drop the rows kept for the fit; ``train_scored`` is then computed anew."""
+        for rows in self.extras["kept"]:
+            rows.unpersist()
+
 
 def fit_stacked(scaled_train: DataFrame, front_stages: list,
                 presets: dict[str, ForestPreset] | None = None,
-                oob: bool = True) -> StackedFit:
+                oob: bool = True, unique: bool = False) -> StackedFit:
     """Fit the four component forests and the final forest.
 
     ``scaled_train`` holds ``id``, the 51 scaled inputs and the targets;
-    exact repeats are removed here.  ``front_stages`` are the fitted
+    exact repeats are removed here unless ids are ``unique``, which keeps the order of
+    the rows.  ``front_stages`` are the fitted
     preparation stages (codes, fill, medians, scaler) that go first in the
     returned pipeline."""
     presets = {**PRESETS, **(presets or {})}
-    rows = (scaled_train.select("id", *MODEL_INPUTS, TARGET, *COMPONENTS)
-            .dropDuplicates(["id"]).persist(StorageLevel.MEMORY_AND_DISK))
+    rows = scaled_train.select("id", *MODEL_INPUTS, TARGET, *COMPONENTS)
+    rows = (rows if unique else rows.dropDuplicates(["id"])).persist(StorageLevel.MEMORY_AND_DISK)
     specs = [ForestSpec(tuple(MODEL_INPUTS), c, presets[c], f"{c}_pred") for c in COMPONENTS]
     fits: dict[str, ForestFit] = dict(zip(COMPONENTS, fit_forests(rows, specs, oob=oob)))
     stacked = rows
@@ -84,7 +90,7 @@ def fit_stacked(scaled_train: DataFrame, front_stages: list,
     pipeline = PipelineModel(stages=[*front_stages, *[fits[c].model for c in COMPONENTS],
                                      rescaler, fits["final"].model])
     scored = _with_raw_predictions(fits["final"].model.transform(final_inputs))
-    return StackedFit(pipeline, fits, scored, final_inputs.drop(*raw), {"rescaler": rescaler})
+    return StackedFit(pipeline, fits, scored, final_inputs.drop(*raw), {"rescaler": rescaler, "kept": [rows, final_inputs]})
 
 
 def _with_raw_predictions(df: DataFrame) -> DataFrame:

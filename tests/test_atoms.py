@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from couplet.models.robust import fit_robust_linear
 from couplet.operators.neighbours import points_within
+from couplet.operators.paths import components, shortest_paths
 from couplet.plans.atom_properties import composition, predict_charges, predict_energies, surroundings
 from couplet.sources.schemas import STRUCTURES
 from couplet.sources.tables import Tables
@@ -75,3 +76,30 @@ def test_wrong_labels_do_not_bend_the_line(spark):
     data = spark.createDataFrame(rows + [(1.0, None)], "x double, y double")
     slope, offset = (fit := fit_robust_linear(data, ["x"], "y", rounds=12).stages[1]).coefficients[0], fit.intercept
     assert abs(slope - 3) < 0.01 and abs(offset - 5) < 1
+
+
+def searched(links: set[tuple], start: tuple) -> dict[int, int]:
+    """Steps from one node to every other of its group, breadth first."""
+    group, node = start
+    steps, edge = {node: 0}, [node]
+    while edge:
+        edge = sorted({b for g, a, b in links if g == group and a in edge} - steps.keys())
+        steps |= {b: max(steps.values()) + 1 for b in edge}
+    return steps
+
+
+def test_paths_equal_a_plain_search(spark):
+    rng = random.Random(3)
+    pairs = {("chain", i, i + 1) for i in range(25)} | {("ring", i, (i + 1) % 9) for i in range(9)}
+    pairs |= {("split", i, i + 1) for i in range(20) if i != 11}
+    pairs |= {("wild", rng.randrange(40), rng.randrange(40)) for _ in range(35)}
+    links = {p for g, a, b in pairs if a != b for p in ((g, a, b), (g, b, a))}
+    frame = spark.createDataFrame(sorted(links), "g string, a int, b int")
+    nodes = sorted({(g, a) for g, a, _ in links})
+    lowest = {(r.g, r.node): r.parent for r in components(frame, "g").collect()}
+    reached = {n: searched(links, n) for n in nodes}
+    assert lowest == {n: min(steps) for n, steps in reached.items()}
+    asked = [(*n, m) for n in nodes for m in rng.sample(range(42), 6)] + [("none", 1, 2), ("none", 3, 3), ("chain", 0, 25)]
+    got = shortest_paths(frame, spark.createDataFrame(asked, "g string, start int, stop int"), "g").collect()
+    want = {(g, a, b): reached.get((g, a), {a: 0})[b] for g, a, b in asked if b in reached.get((g, a), {a: 0})}
+    assert {tuple(r)[:3]: r.links for r in got} == want and len(got) == len(want)
