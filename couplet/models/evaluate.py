@@ -11,13 +11,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from couplet.models.forest import ForestPreset, fit_forest
-from couplet.operators.quantiles import exact_quantiles
+from couplet.operators.quantiles import exact_quantiles, settled
 
 
 def fold_sizes(n: int, k: int = 3) -> list[int]:
     return [n // k + (1 if f < n % k else 0) for f in range(k)]
 
 
+def _ids_at(distinct: DataFrame, id_col: str, ranks: list[int]) -> list[int]:
+    """The ids at these 0-based ranks.
+
+    Sketches work on doubles, which can't tell large ids apart.  So the upper 32 bits
+    are ranked first, and the lower ones among the ids that share them."""
+    if not ranks:
+        return []
+    upper, lower = F.shiftright(F.col(id_col).cast("long"), 32), F.col(id_col).cast("long").bitwiseAND(0xFFFFFFFF)
+    halves = distinct.select(upper.alias("upper"), lower.alias("lower"))
+
+    def at(rows: DataFrame, half: str, wanted: list[int]) -> list[int]:
+        found = exact_quantiles(rows, [], half, [0.0] * len(wanted), positions=wanted).first()
+        return [found[f"q_{i}"] for i in range(len(wanted))]
+
+    ids = []
+    for rank, high in zip(ranks, at(halves, "upper", ranks)):
+        before = halves.where(F.col("upper") < high).count()
+        ids.append((high << 32) + at(halves.where(F.col("upper") == high), "lower", [rank - before])[0])
+    return ids
+
+
 def contiguous_folds(ids: DataFrame, k: int = 3, id_col: str = "id") -> DataFrame:
     """Distinct ids in ascending order cut into ``k`` contiguous folds; the
     first ``n mod k`` folds get one extra id.
@@ -31,14 +52,7 @@ def contiguous_folds(ids: DataFrame, k: int = 3, id_col: str = "id") -> DataFram
     for s in sizes[:-1]:
         acc += s
         starts.append(acc)
-    valid = [r for r in starts if r < n]
-    bounds: list[int] = []
-    if valid and n > 1:
-        probs = [r / (n - 1) for r in valid]
-        q = exact_quantiles(distinct.select(F.lit(0).alias("__g"),
-                                            F.col(id_col).cast("double").alias("__v")),
-                            ["__g"], "__v", probs, positions=valid).collect()[0]
-        bounds = [int(q[f"q_{i}"]) for i in range(len(valid))]
+    bounds = _ids_at(distinct, id_col, [r for r in starts if r < n])
     fold = F.lit(len(bounds))
     for i in range(len(bounds) - 1, -1, -1):
         fold = F.when(F.col(id_col) < F.lit(bounds[i]), F.lit(i)).otherwise(fold)
@@ -130,20 +144,16 @@ def grid_search(rows: DataFrame, features: list[str], label: str, base: ForestPr
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def type_mean_baseline(train: DataFrame, target: str = "scalar_coupling_constant",
-                       max_types: int = 100_000) -> DataFrame:
+def type_mean_baseline(train: DataFrame, target: str = "scalar_coupling_constant") -> DataFrame:
     """Errors of predicting each target by its type's mean, per type and
     overall ('ALL'), over distinct ids with a target.
 
-    The per-type means are a small table (bounded by ``max_types``) that is
-    broadcast back to the rows, so the common types are never shuffled as
-    rows."""
+    The per-type means are broadcast back to the rows while they are few, so the
+    common types are never shuffled as rows."""
     rows = train.dropDuplicates(["id"]).where(F.col(target).isNotNull()).select("type", target)
     means = rows.groupBy("type").agg(F.avg(target).alias("mean_target"),
                                      F.count(F.lit(1)).alias("rows"))
-    if means.limit(max_types + 1).count() > max_types:
-        raise ValueError(f"more than {max_types} types")
-    scored = rows.join(F.broadcast(means.select("type", "mean_target")), "type")
+    scored = rows.join(settled(means.select("type", "mean_target")), "type")
     err = F.col(target) - F.col("mean_target")
     per_type = scored.groupBy("type").agg(
         F.count(F.lit(1)).alias("rows"), F.first("mean_target").alias("mean_target"),

@@ -1,14 +1,12 @@
 """Exact quantiles without holding a whole group in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer.  Here an approximate sketch (``percentile_approx``,
-bounded memory, map-side partial aggregation) first brackets each target
-rank; one pass counts the values below each bracket; only the values
-inside the narrow brackets are then ranked exactly, by running counts of
-distinct values.  A bracket holds at most about ``4 n / accuracy`` distinct
-values however many rows share one, so raising ``accuracy`` shrinks the
-exact step.
-If a bracket ever misses its rank, it is widened and the step repeated.
+aggregation buffer.  Here a sketch (``percentile_approx``, bounded memory,
+map-side partial aggregation) brackets each target rank, and one pass counts the
+values below and inside the bracket.  While too many lie inside, a sketch of those
+alone narrows the bracket further; each round leaves about a two-hundredth of them.
+Only then are the values inside ranked, by running counts of distinct values.  No
+task ranks more than a fixed number, whatever the size of the data.
 
 Quantiles follow the linear rule: position ``h = p * (n - 1)`` between the
 order statistics ``floor(h)`` and ``ceil(h)`` (0-based), so the median of
@@ -17,10 +15,13 @@ an even count is the mean of the two middle values.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from couplet.session import checkpoint_dir
+
 
 def unpivot(df: DataFrame, columns: list[str], name_col: str = "column_name",
             value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -31,109 +32,99 @@ def unpivot(df: DataFrame, columns: list[str], name_col: str = "column_name",
                          f"stack({len(columns)}, {pairs}) AS (`{name_col}`, `{value_col}`)")
 
 
+def settled(table: DataFrame, small: int = 100_000) -> DataFrame:
+    """``table`` computed once: held by the session up to ``small`` rows, which lets
+    Spark broadcast it, and written to the shared folder beyond."""
+    table = table.persist()
+    rows = table.limit(small + 1).collect()
+    if len(rows) <= small:
+        out = table.sparkSession.createDataFrame(rows, table.schema)
+    else:
+        checkpoint_dir(table.sparkSession)
+        out = table.checkpoint()
+    table.unpersist()
+    return out
+
+
+def _narrowed(table: DataFrame, keep: list[str], parts: int) -> DataFrame:
+    """``table`` with closer bounds ``lo`` and ``hi`` of the values at ``r_lo`` and ``r_hi``.
+
+    ``grid`` cuts the ``inner`` values between the old bounds into ``parts``; ``upto``
+    values come before them.  A null bound is open."""
+    share = lambda rank: (F.col(rank) - F.col("upto") + 1) / F.col("inner") * parts
+    low, high = F.floor(share("r_lo")).cast("int") - 1, F.ceil(share("r_hi")).cast("int") + 1
+    before, after = F.col("r_hi") < F.col("upto"), F.col("r_lo") >= F.col("upto") + F.col("inner")
+    lo = (F.when(after, F.col("hi")).when((F.col("r_lo") < F.col("upto")) | (low < 0), F.col("lo"))
+          .otherwise(F.get("grid", low)))
+    hi = (F.when(before, F.col("lo")).when((F.col("r_hi") >= F.col("upto") + F.col("inner")) | (high > parts),
+                                           F.col("hi")).otherwise(F.get("grid", high)))
+    return table.select(*keep, lo.alias("next_lo"), hi.alias("next_hi"))
+
+
 def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[float], *,
-                    accuracy: int = 10_000, max_groups: int = 100_000,
+                    accuracy: int = 10_000, max_ranked: int = 100_000,
                     positions: list[int] | None = None) -> DataFrame:
     """One row per group with a value: ``n`` (non-null values) and ``q_<i>``
-    for each probability ``probs[i]``.
-
-    Three passes over the values, which are persisted for them: a sketch, a
-    count below each bracket and the exact ranking inside the brackets.  The
-    result (one row per group, bounded by ``max_groups``) is collected, so
-    the persisted values are released before returning.  The bracket table (groups times
-    probabilities) is collected and broadcast; ``max_groups`` bounds it.
-    ``positions`` (0-based ranks, one per probability) pins the order
-    statistic exactly instead of ``p * (n - 1)``."""
-    spark = long.sparkSession
-    vals = (long.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(*groups, value)
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    bound = max_groups * len(probs)
-    sketch_p = sorted({min(1.0, max(0.0, p + d)) for p in probs
-                       for d in (-2.0 / accuracy, 2.0 / accuracy)})
-    sketch = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, sketch_p, accuracy).alias("__b")).limit(max_groups + 1)
-    sketch_rows = sketch.collect()
-    if len(sketch_rows) > max_groups:
-        raise ValueError(f"more than {max_groups} groups; raise max_groups to allow it")
-    index = {p: i for i, p in enumerate(sketch_p)}
-
-    delta = 2.0 / accuracy
-    for _ in range(8):
-        rows = []
-        for r in sketch_rows:
-            key = [r[g] for g in groups]
-            n, b = r["n"], r["__b"]
-            for i, p in enumerate(probs):
-                lo_p, hi_p = max(0.0, p - delta), min(1.0, p + delta)
-                lo = b[index[lo_p]] if lo_p in index else None
-                hi = b[index[hi_p]] if hi_p in index else None
-                if lo is None or hi is None or lo_p == 0.0 or hi_p == 1.0:
-                    lo = -float("inf") if lo is None or lo_p == 0.0 else lo
-                    hi = float("inf") if hi is None or hi_p == 1.0 else hi
-                h = positions[i] if positions is not None else p * (n - 1)
-                rows.append((*key, i, float(lo), float(hi), int(h // 1), int(-(-h // 1)),
-                             float(h - (h // 1)), n))
-        schema = long.select(*groups).schema
-        from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
-        bschema = StructType(list(schema.fields) + [
-            StructField("i", IntegerType()), StructField("lo", DoubleType()),
-            StructField("hi", DoubleType()), StructField("r_lo", LongType()),
-            StructField("r_hi", LongType()), StructField("frac", DoubleType()),
-            StructField("n", LongType())])
-        brackets = spark.createDataFrame(rows, bschema)
-        tagged = vals.join(F.broadcast(brackets), groups, "inner")
-        counts = tagged.groupBy(*groups, "i").agg(
-            F.sum(F.when(F.col(value) < F.col("lo"), 1).otherwise(0)).alias("below"),
-            F.sum(F.when((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")), 1)
-                  .otherwise(0)).alias("inside")).limit(bound + 1).collect()
-        got = {(tuple(c[g] for g in groups), c["i"]): (c["below"], c["inside"]) for c in counts}
-        ok = True
-        for row in rows:
-            below, inside = got[(tuple(row[:len(groups)]), row[len(groups)])]
-            r_lo, r_hi = row[len(groups) + 3], row[len(groups) + 4]
-            if below > r_lo or below + inside <= r_hi:
-                ok = False
-                break
-        if ok:
+    for each probability ``probs[i]``.  Null is a group like any other.
+
+    Reads the values three times, and twice more for each further narrowing, which
+    takes some hundred million of them in a group.  Store ``long`` first if it is dear to
+    compute.  ``max_ranked`` bounds the distinct values that a task ranks.
+    ``positions`` (0-based ranks, one per probability) picks these order
+    statistics, in the type of ``value``, instead of ``p * (n - 1)``.  Whole numbers
+    beyond 2^53 are too close to each other for the sketch and aren't supported."""
+    parts = min(1000, max(4, accuracy // 5))
+    shares = [k / parts for k in range(parts + 1)]
+    v = F.col(value)
+    present = v.isNotNull() & ~F.isnan(v) if dict(long.dtypes)[value] in ("double", "float") else v.isNotNull()
+    vals = long.where(present).select(*groups, value)
+    sketch = lambda column: F.percentile_approx(column, shares, accuracy)
+    kind = dict(vals.dtypes)[value]
+
+    first = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), sketch(v).alias("grid"))
+    ranks = [F.lit(float(r)) for r in positions] if positions is not None else [
+        F.lit(p) * (F.col("n") - 1) for p in probs]
+    targets = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.floor(h).alias("r_lo"), F.ceil(h).alias("r_hi"),
+                                           (h - F.floor(h)).alias("frac")) for i, h in enumerate(ranks)]))
+    info = ["i", "n", "r_lo", "r_hi", "frac"]
+    open_ = F.lit(None).cast(kind)
+    table = first.select(*groups, "n", "grid", targets.alias("t")).select(*groups, "n", "grid", "t.*").withColumns(
+        {"lo": open_, "hi": open_, "upto": F.lit(0), "inner": F.col("n")})
+    table = settled(_narrowed(table, [*groups, *info], parts))
+
+    def tagged(brackets: DataFrame) -> DataFrame:
+        """Every value beside the brackets of its group."""
+        names = [f"__group_{k}" for k in range(len(groups))]
+        match = reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(m)) for g, m in zip(groups, names)], F.lit(True))
+        return vals.join(brackets.withColumnsRenamed(dict(zip(groups, names))), match).drop(*names)
+
+    count = lambda condition: F.count(F.when(condition, 1))
+    while True:
+        table = table.withColumnsRenamed({"next_lo": "lo", "next_hi": "hi"})
+        inner = (F.col("lo").isNull() | (v > F.col("lo"))) & (F.col("hi").isNull() | (v < F.col("hi")))
+        keys = [*groups, *info, "lo", "hi"]
+        measured = tagged(table).groupBy(*keys).agg(
+            count(v < F.col("lo")).alias("under"), count(v <= F.col("lo")).alias("upto"),
+            count(inner).alias("inner"), sketch(F.when(inner, v)).alias("grid"))
+        table = settled(_narrowed(measured, [*keys, "under", "inner"], parts))
+        if (table.agg(F.max("inner")).first()[0] or 0) <= max_ranked:
             break
-        if delta >= 1.0:
-            raise RuntimeError("quantile brackets did not converge")
-        delta = min(1.0, delta * 4)
-        sketch_p = sorted(set(sketch_p) | {min(1.0, max(0.0, p + d)) for p in probs
-                                           for d in (-delta, delta)})
-        sketch_rows = vals.groupBy(*groups).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(value, sketch_p, accuracy).alias("__b")).collect()
-        index = {p: i for i, p in enumerate(sketch_p)}
-
-    below_rows = [(*row[:len(groups) + 1],
-                   got[(tuple(row[:len(groups)]), row[len(groups)])][0]) for row in rows]
-    below_df = spark.createDataFrame(below_rows, StructType(
-        list(schema.fields) + [StructField("i", IntegerType()), StructField("below", LongType())]))
-    inside = tagged.where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
-    inside = inside.join(F.broadcast(below_df), groups + ["i"])
+        table = table.drop("lo", "hi", "under", "inner")
+
+    inside = tagged(table.drop("next_lo", "next_hi")).where(
+        (F.col("lo").isNull() | (v >= F.col("lo"))) & (F.col("hi").isNull() | (v <= F.col("hi"))))
     # Rows of one value are counted before the shuffle, so ties cost one row.
-    info = ["n", "r_lo", "r_hi", "frac", "below"]
-    distinct = inside.groupBy(*groups, "i", value, *info).agg(F.count(F.lit(1)).alias("same"))
+    distinct = inside.groupBy(*groups, *info, "under", value).agg(F.count(F.lit(1)).alias("same"))
     w = Window.partitionBy(*groups, "i").orderBy(value)
-    ranked = distinct.withColumn("end", F.col("below") + F.sum("same").over(w)).withColumn(
+    ranked = distinct.withColumn("end", F.col("under") + F.sum("same").over(w)).withColumn(
         "start", F.col("end") - F.col("same"))
     holds = lambda rank: (F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("end"))
-    picked = ranked.where(holds("r_lo") | holds("r_hi"))
-    per_q = picked.groupBy(*groups, "i").agg(
-        F.first("n").alias("n"), F.first("frac").alias("frac"),
-        F.max(F.when(holds("r_lo"), F.col(value))).alias("x_lo"),
-        F.max(F.when(holds("r_hi"), F.col(value))).alias("x_hi"))
-    per_q = per_q.select(*groups, "i", "n",
-                         (F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo")))
-                         .alias("q"))
-    wide = per_q.groupBy(*groups).agg(
-        F.first("n").alias("n"),
-        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))])
-    result = spark.createDataFrame(wide.collect(), wide.schema)
-    vals.unpersist()
-    return result
+    at = lambda i, rank: F.max(F.when((F.col("i") == i) & holds(rank), v))
+    share = lambda i: F.max(F.when(F.col("i") == i, F.col("frac")))
+    between = lambda i: F.when(at(i, "r_lo") == at(i, "r_hi"), at(i, "r_lo")).otherwise(
+        at(i, "r_lo") + share(i) * (at(i, "r_hi") - at(i, "r_lo")))
+    found = [at(i, "r_lo") if positions is not None else between(i) for i in range(len(probs))]
+    return settled(ranked.groupBy(*groups).agg(F.first("n").alias("n"), *[q.alias(f"q_{i}") for i, q in enumerate(found)]))
 
 
 def approx_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[float], *,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from couplet.models.stages import MaxFill, MedianImputer, Standardizer, TypeEncoder
 from couplet.operators.quantiles import exact_quantiles
 from couplet.plans.prepare import describe
@@ -84,6 +86,36 @@ def test_exact_quantiles_with_one_value_on_half_of_the_rows(spark):
     assert [got.q_0, got.q_1, got.q_2] == list(np.quantile(values, [0.1, 0.5, 0.9]))
 
 
+def test_quantiles_rank_few_values_in_one_task(spark):
+    """Narrowed again and again until 50 values are left, in groups of every kind."""
+    import numpy as np
+    rng = np.random.default_rng(8)
+    groups = {"cauchy": rng.standard_cauchy(4000), "steps": np.repeat([1.0, 2.0, 3.0], 1300),
+              None: rng.normal(size=999) * 1e-9 + 5, "inf": np.r_[rng.normal(size=50), [np.inf] * 30, [-np.inf] * 9],
+              "one": np.array([4.0]), "two": np.array([1.0, 2.0])}
+    df = spark.createDataFrame([(g, float(x)) for g, own in groups.items() for x in own] + [("one", None)],
+                               "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.99, 1.0]
+    for accuracy in (20, 200):
+        got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy, max_ranked=50).collect()}
+        assert set(got) == set(groups)
+        for g, own in groups.items():
+            own = np.sort(own)
+            for i, p in enumerate(probs):
+                h = p * (len(own) - 1)
+                a, b = own[int(h)], own[int(np.ceil(h))]
+                want = a if a == b else a + (h - int(h)) * (b - a)
+                assert got[g].n == len(own) and (got[g][f"q_{i}"] == want or abs(got[g][f"q_{i}"] - want) < 1e-12 * abs(want))
+
+
+def test_large_ids_keep_their_fold(spark):
+    from couplet.models.evaluate import contiguous_folds
+    base = 2 ** 62
+    ids = spark.range(base, base + 3000)
+    folds = contiguous_folds(ids).groupBy("fold").agg(F.min("id").alias("low"), F.count("*").alias("n")).collect()
+    assert sorted((r.fold, r.low - base, r.n) for r in folds) == [(0, 0, 1000), (1, 1000, 1000), (2, 2000, 1000)]
+
+
 def test_projection_follows_the_covariance(spark, data_dir):
     """Scores of both splits: centred on train, uncorrelated, with the
     explained variance that NumPy finds in the scaled inputs."""
