@@ -29,6 +29,14 @@ def loaded_test(spark: SparkSession, root: str) -> DataFrame:
     return load_test_pairs(t.test, t.structures)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written once to the shared folder, for jobs that read them often."""
+    from couplet.plans.scoring import run_folder
+    path = run_folder(rows.sparkSession, "pairs")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 # ---------------------------------------------------------------- joins
 
 def join_contributions(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +84,8 @@ def source_distance_slice(spark: SparkSession, root: str) -> DataFrame:
     """Each train pair's distance compared with the other pairs sharing its
     first atom: mean, max, min and std with differences and ratios."""
     t = Tables(spark, root)
-    pairs = feat.with_distance(attach_endpoints(t.train, t.structures))
+    pairs = _stored(feat.with_distance(attach_endpoints(t.train, t.structures)).select(
+        "id", "molecule_name", "atom_index_0", "atom_index_1", "dist"))
     specs = [s for s in feat.PAIR_STATS if s.keys == feat.K_A0 and s.value == "dist"]
     from couplet.operators.group_stats import attach_group_stats
     out = attach_group_stats(pairs, specs, key_source=t.train)
@@ -87,7 +96,7 @@ def source_distance_slice(spark: SparkSession, root: str) -> DataFrame:
 def _train_stats(spark: SparkSession, root: str, keys, values=None) -> DataFrame:
     specs = [s for s in feat.PAIR_STATS if s.keys in keys
              and (values is None or s.value in values)]
-    out = feat.pair_features(loaded_train(spark, root), specs,
+    out = feat.pair_features(_stored(loaded_train(spark, root)), specs,
                              key_source=Tables(spark, root).train)
     return out.select(*PAIR_ID_COLS, *feat.stat_columns(specs))
 
@@ -100,7 +109,7 @@ def molecule_stats(spark: SparkSession, root: str) -> DataFrame:
 def endpoint_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many pairs share each pair's first atom and its second atom."""
     specs = [s for s in feat.PAIR_STATS if s.stat == "count" and s.keys != feat.K_MOL]
-    out = feat.pair_features(loaded_train(spark, root), specs,
+    out = feat.pair_features(_stored(loaded_train(spark, root)), specs,
                              key_source=Tables(spark, root).train)
     return out.select(*PAIR_ID_COLS, *feat.stat_columns(specs))
 
@@ -135,14 +144,6 @@ def type_distance_stats(spark: SparkSession, root: str) -> DataFrame:
     return _train_stats(spark, root, [feat.K_TYPE])
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written once to the shared folder, for jobs that read them often."""
-    from couplet.plans.scoring import run_folder
-    path = run_folder(rows.sparkSession, "pairs")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def pair_features_train(spark: SparkSession, root: str) -> DataFrame:
     """All 76 columns of train pair features."""
     return feat.pair_features(_stored(loaded_train(spark, root)),
@@ -294,7 +295,7 @@ def component_histograms(spark: SparkSession, root: str) -> DataFrame:
 def distribution_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Spread of the target and of fc per coupling type."""
     from couplet.plans.profile import distribution_by_type as run
-    return run(loaded_train(spark, root))
+    return run(_stored(loaded_train(spark, root).select("type", feat.TARGET, "fc")))
 
 
 def approx_dist_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:

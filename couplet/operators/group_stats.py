@@ -141,6 +141,18 @@ def roll_up(cells: DataFrame, keys: tuple[str, ...], specs: list[GroupStat]) ->
     return out.select(*cells.columns, *cols)
 
 
+def values_of(specs: list[GroupStat]) -> list[str]:
+    """The value columns that the statistics summarise."""
+    return sorted({s.value for s in specs if s.value is not None})
+
+
+def statistics_of_cells(cells: DataFrame, cell_keys: tuple[str, ...], specs: list[GroupStat]) -> DataFrame:
+    """Every statistic of ``specs`` for each row of ``cells``."""
+    for keys in dict.fromkeys(s.keys for s in specs):
+        cells = roll_up(cells, keys, [s for s in specs if s.keys == keys])
+    return cells.select(*cell_keys, *[s.name for s in specs])
+
+
 def _ordered_union(key_sets, first: set[str]) -> tuple[str, ...]:
     seen: list[str] = []
     for ks in key_sets:
@@ -200,14 +212,15 @@ def attach_group_stats(rows: DataFrame, specs: list[GroupStat],
             continue
         cell_keys = _ordered_union(batch, set(source.columns))
         batch_specs = [s for k in batch for s in by_keys[k]]
-        values = sorted({s.value for s in batch_specs if s.value is not None})
-        cells = cell_aggregate(rows, cell_keys, values)
-        for keys in batch:
-            cells = roll_up(cells, keys, by_keys[keys])
-        cells = cells.select(*cell_keys, *[s.name for s in batch_specs])
+        cells = statistics_of_cells(cell_aggregate(rows, cell_keys, values_of(batch_specs)), cell_keys, batch_specs)
         hot = _hot(source, cell_keys, rows_per_task, sample_fraction)
         out = salted_left_join(out, cells, list(cell_keys), hot=hot, null_safe=True)
 
+    return with_relative(out, base_cols, specs)
+
+
+def with_relative(rows: DataFrame, base_cols: list[str], specs: list[GroupStat]) -> DataFrame:
+    """``base_cols``, then each statistic with its diff and div against the row's value."""
     relative = []
     for s in specs:
         relative.append(F.col(s.name))
@@ -215,4 +228,4 @@ def attach_group_stats(rows: DataFrame, specs: list[GroupStat],
             relative.append((F.col(s.name) - F.col(s.value)).alias(f"{s.name}_diff"))
         if s.div:
             relative.append(safe_ratio(s.name, s.value).alias(f"{s.name}_div"))
-    return out.select(*base_cols, *relative)
+    return rows.select(*base_cols, *relative)

@@ -2,8 +2,8 @@
 
 One molecule (or any key) may hold a large share of all rows, and a plain
 shuffle join sends that whole group to one task.  Keys are therefore counted
-in a fixed number of hash ranges, on a sample of the key columns.  A range
-far above the average holds at least one hot key.  Left rows of such a range
+in hash ranges, on a sample of the key columns.  The larger the table, the finer
+the ranges.  A range far above the average holds at least one hot key.  Left rows of such a range
 are spread over as many salts as it is larger than the average, and its right
 rows are copied once for each salt.  Every hot key is covered, the driver
 gets one number for each range, and the right side at most about doubles,
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "__salt"
-RANGES = 1024
+LEAST_RANGES, MOST_RANGES = 1 << 10, 1 << 16
 
 
 @dataclass(frozen=True)
@@ -32,30 +32,34 @@ class HotRanges:
 
     def of(self, columns: list[Column]) -> Column:
         numbers = F.expr(f"array({','.join(map(str, self.salts))})")
-        return F.get(numbers, _range(columns))
+        return F.get(numbers, _range(columns, len(self.salts)))
 
 
-def _range(columns: list[Column]) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(RANGES)).cast("int")
+def _range(columns: list[Column], ranges: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(ranges)).cast("int")
 
 
 def estimate_hot_keys(source: DataFrame, keys: list[str], *, rows_per_task: int,
                       sample_fraction: float = 0.01, seed: int = 17) -> HotRanges:
     """The salts needed to join rows like ``source`` on ``keys``.
 
-    A range counts as hot above ``rows_per_task`` rows and twice the average.
-    Counts are scaled up from a Bernoulli sample.  They steer the salting only;
-    results never depend on them."""
+    There are about as many ranges as tasks of ``rows_per_task`` rows.  One counts as hot
+    above that number and twice the average.  Counts are scaled up from a Bernoulli
+    sample.  They steer the salting only; results never depend on them."""
     fraction = min(sample_fraction, 1.0)
     sample = source.select(*keys)
     if fraction < 1:
         sample = sample.sample(fraction=fraction, seed=seed)
-    rows = sample.groupBy(_range([F.col(k) for k in keys]).alias("range")).count().collect()
-    counts = {r["range"]: r["count"] / fraction for r in rows}
-    usual = max(sum(counts.values()) / RANGES, rows_per_task)
-    salts = [ceil(counts.get(r, 0) / usual) for r in range(RANGES)]
-    hot = [s if counts.get(r, 0) > 2 * usual else 1 for r, s in enumerate(salts)]
-    return HotRanges(tuple(keys), tuple(hot))
+    rows = sample.groupBy(_range([F.col(k) for k in keys], MOST_RANGES).alias("range")).count().collect()
+    total = sum(r["count"] for r in rows) / fraction
+    ranges = LEAST_RANGES
+    while ranges < MOST_RANGES and ranges * rows_per_task < total:
+        ranges *= 2
+    counts = [0.0] * ranges
+    for r in rows:
+        counts[r["range"] % ranges] += r["count"] / fraction
+    usual = max(total / ranges, rows_per_task)
+    return HotRanges(tuple(keys), tuple(ceil(c / usual) if c > 2 * usual else 1 for c in counts))
 
 
 def _key_match(left: str, right: str, keys: list[str], right_names: list[str],

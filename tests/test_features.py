@@ -95,3 +95,20 @@ def test_one_statistic_reads_only_its_columns(spark, data_dir):
     plan = jobs.type_prefix_distance_stats(spark, f"{data_dir}/sf0.001")
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "mulliken" not in text and "scalar_coupling_constant" not in text and "fc#" not in text
+
+
+def test_ranges_grow_with_the_table(spark):
+    """A key of a thousandth of the rows is split once it would fill several tasks."""
+    from couplet.operators.skew import estimate_hot_keys
+    rows = spark.range(400_000).select(F.when(F.col("id") % 1000 == 0, -1).otherwise(F.col("id")).alias("k"))
+    few = estimate_hot_keys(rows, ["k"], rows_per_task=1_000, sample_fraction=1.0)
+    many = estimate_hot_keys(rows, ["k"], rows_per_task=20, sample_fraction=1.0)
+    assert len(few.salts) == 1024 and max(few.salts) == 1
+    assert len(many.salts) == 32768 and max(many.salts) > 15 and sum(s > 1 for s in many.salts) < 1000
+
+
+def test_statistics_join_the_inputs_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for job in (jobs.molecule_stats, jobs.endpoint_counts, jobs.source_distance_slice, jobs.distribution_by_type):
+        plan = job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+        assert "structures.parquet" not in plan and plan.count("Join") <= 2, job.__name__
