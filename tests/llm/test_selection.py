@@ -83,6 +83,24 @@ def test_packing_keeps_every_token(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_packed_texts_are_whole_and_never_twice_in_a_batch(spark):
+    rng = random.Random(9)
+    rows = [(i, f" {prose(rng, rng.choice([3, 64, 65, 300]))}\n\n{i}\t", "s", "") for i in range(60)] * 3
+    rows += [(None, "no id", "s", "")] * 4 + [(70, None, "s", ""), (71, " ", "s", "")]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    got = pack_documents(docs, texts=True, max_tokens=64, batch_tokens=640, buckets=3).collect()
+    whole, batches = defaultdict(list), defaultdict(list)
+    for r in got:
+        assert len(r.text.split()) == r.n_tokens
+        whole[r.doc_id, r.piece].append(r.text)
+        batches[r.batch].append((r.doc_id, r.piece))
+    for i, text, *_ in rows[:60]:
+        pieces = [whole[i, k] for k in range(len(text.split()) // 64 + 1) if (i, k) in whole]
+        assert all(len(p) == 3 and len(set(p)) == 1 for p in pieces) and "".join(p[0] for p in pieces) == text
+    assert whole[None, 0] == ["no id"] * 4
+    assert all(len(set(b)) == len(b) for b in batches.values())
+
+
 def statistics(text: str | None) -> tuple[int, ...]:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
