@@ -25,6 +25,7 @@ from couplet.session import checkpoint_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that a model of the labels in ``folder`` finds good."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     scored = score_quality(docs, fit_quality(docs, labels))
     return scored.where("score >= 0.5").select(*docs.columns)
@@ -54,7 +55,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return pack_documents(docs)
+    """Training sequences with their text and batch.  A document that was drawn twice is in
+    two batches."""
+    return pack_documents(docs, texts=True)
 
 
 STAGES = [
