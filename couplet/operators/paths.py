@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from couplet.operators.joins import skew_safe_left_join
+from couplet.operators.quantiles import settled
 from couplet.session import checkpoint_dir
 
 
@@ -44,7 +45,8 @@ def components(links: DataFrame, group: str) -> DataFrame:
 
 def _connected(questions: DataFrame, links: DataFrame, group: str) -> DataFrame:
     """The questions whose two ends are in one component."""
-    parents = components(links.join(questions.select(group).distinct(), group, "left_semi"), group)
+    groups = settled(questions.select(group).distinct())
+    parents = components(links.join(groups, group, "left_semi"), group)
     for end in ("start", "stop"):
         of_end = parents.select(group, F.col("node").alias(end), F.col("parent").alias(f"{end}_parent"))
         questions = questions.join(of_end, [group, end])
