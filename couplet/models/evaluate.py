@@ -21,8 +21,8 @@ def fold_sizes(n: int, k: int = 3) -> list[int]:
 def _ids_at(distinct: DataFrame, id_col: str, ranks: list[int]) -> list[int]:
     """The ids at these 0-based ranks.
 
-    Sketches work on doubles, which can't tell large ids apart.  So the upper 32 bits
-    are ranked first, and the lower ones among the ids that share them."""
+    Sketches work on doubles, which can't tell ids beyond 2^53 apart.  Of such ids, the
+    upper 32 bits are ranked first, and the lower ones among those that share them."""
     if not ranks:
         return []
     upper, lower = F.shiftright(F.col(id_col).cast("long"), 32), F.col(id_col).cast("long").bitwiseAND(0xFFFFFFFF)
@@ -32,6 +32,8 @@ def _ids_at(distinct: DataFrame, id_col: str, ranks: list[int]) -> list[int]:
         found = exact_quantiles(rows, [], half, [0.0] * len(wanted), positions=wanted).first()
         return [found[f"q_{i}"] for i in range(len(wanted))]
 
+    if distinct.agg(F.max(F.abs(F.col(id_col).cast("double")))).first()[0] < 2 ** 53:
+        return at(distinct, id_col, ranks)
     ids = []
     for rank, high in zip(ranks, at(halves, "upper", ranks)):
         before = halves.where(F.col("upper") < high).count()
@@ -46,13 +48,15 @@ def contiguous_folds(ids: DataFrame, k: int = 3, id_col: str = "id") -> DataFram
     Fold boundaries are the ids at two exact ranks, found with
     :func:`exact_quantiles`; no step orders all ids in one task."""
     distinct = ids.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    n = distinct.count()
+    kept = distinct.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
     sizes = fold_sizes(n, k)
     starts, acc = [], 0
     for s in sizes[:-1]:
         acc += s
         starts.append(acc)
-    bounds = _ids_at(distinct, id_col, [r for r in starts if r < n])
+    bounds = _ids_at(kept, id_col, [r for r in starts if r < n])
+    kept.unpersist()
     fold = F.lit(len(bounds))
     for i in range(len(bounds) - 1, -1, -1):
         fold = F.when(F.col(id_col) < F.lit(bounds[i]), F.lit(i)).otherwise(fold)

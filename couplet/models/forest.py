@@ -30,6 +30,7 @@ import json
 import math
 from dataclasses import dataclass, field, replace
 
+from pyspark import StorageLevel
 from pyspark.ml import Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import RandomForestRegressor
@@ -259,19 +260,27 @@ def fit_forests(data: DataFrame, specs: list[ForestSpec], *, id_col: str = "id",
     """Fit several forests on the same rows, sharing one pool of tree fits.
 
     ``data`` holds ``id_col``, the feature columns and the labels; callers
-    should persist it, since every tree reads it.  Each forest uses the rows
+    should persist it.  The input vector of each set of features is built once, for all
+    trees that use it.  Each forest uses the rows
     with a non-null label.  With ``oob=True`` each tree is a separate
     weighted fit and the out-of-bag R-squared is measured; otherwise one
     MLlib fit grows a whole forest.  At most ``parallelism`` fits run at
     once across all forests: each fit is a few small Spark jobs, and one
     at a time would leave the cluster idle, while too many only queue."""
     from pyspark.ml.feature import VectorAssembler
+    vectors = {}
+    for features in dict.fromkeys(spec.features for spec in specs):
+        labels = {f"__label_{s.label}": F.col(s.label) for s in specs if s.features == features}
+        vectors[features] = VectorAssembler(
+            inputCols=list(features), outputCol="__features", handleInvalid="keep").transform(data).select(
+            id_col, "__features", *[c.alias(name) for name, c in labels.items()]).persist(
+            StorageLevel.MEMORY_AND_DISK)
     plans = []
     for spec in specs:
         rows = data.where(F.col(spec.label).isNotNull())
-        assembled = VectorAssembler(inputCols=list(spec.features), outputCol="__features",
-                                    handleInvalid="keep").transform(rows).select(
-            id_col, "__features", F.col(spec.label).alias("__label"))
+        label = F.col(f"__label_{spec.label}")
+        assembled = vectors[spec.features].where(label.isNotNull()).select(
+            id_col, "__features", label.alias("__label"))
         use_oob = oob and spec.preset.bootstrap
         plans.append((rows, assembled, _strategy(spec.preset, len(spec.features)),
                       spec.preset.fit_depth(), use_oob))
@@ -298,6 +307,8 @@ def fit_forests(data: DataFrame, specs: list[ForestSpec], *, id_col: str = "id",
              for t in (range(spec.preset.trees) if plans[i][4] else [None])]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         grown = list(pool.map(fit_one, tasks))
+        for kept in vectors.values():
+            kept.unpersist()
         trees: list[list[dict]] = [[] for _ in specs]
         for (i, _), part in zip(tasks, grown):
             trees[i].extend(part)
