@@ -54,6 +54,7 @@ def document_tokens(spark: SparkSession, path: str, *, separator: int, token_byt
     last = found.select("file", "first", F.array_max("ends").alias("last")).withColumn(
         "before", F.coalesce(F.max("last").over(earlier), F.lit(-1)))
     joined = found.join(last.select("file", "first", "before"), ["file", "first"])
-    spans = F.arrays_zip(F.slice(F.concat(F.array("before"), "ends"), 1, F.size("ends")).alias("before"), F.col("ends").alias("end"))
+    before = F.slice(F.concat(F.array("before"), "ends"), 1, F.size("ends"))
+    spans = F.arrays_zip(before.alias("before"), F.col("ends").alias("end"))
     return joined.select("file", F.explode(spans).alias("d")).select(
         "file", (F.col("d.before") + 1).alias("start"), (F.col("d.end") - F.col("d.before") - 1).alias("n_tokens"))
