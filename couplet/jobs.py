@@ -451,7 +451,9 @@ def grid_search_fc(spark: SparkSession, root: str) -> DataFrame:
     from couplet.models.stacking import PRESETS
     fs = _features(spark, root)
     rows = fs.scaled_train.dropDuplicates(["id"]).persist()
-    return grid_search(rows, feat.MODEL_INPUTS, "fc", PRESETS["fc"])
+    found = grid_search(rows, feat.MODEL_INPUTS, "fc", PRESETS["fc"])
+    rows.unpersist()
+    return found
 
 
 def type_mean_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
