@@ -612,6 +612,20 @@ def held_out_molecule_predictions(spark: SparkSession, root: str) -> DataFrame:
     return held
 
 
+def prediction_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair's prediction with bounds that hold 90 percent of the targets of unseen
+    molecules.  Train pairs are predicted without their molecule."""
+    from couplet.models.intervals import error_bounds, with_intervals
+    fs = _features(spark, root)
+    t = fs.tables
+    held = held_out_molecule_predictions(spark, root)
+    types = pairs_of_both_splits(t.train, t.test).select("split", "id", "type").dropDuplicates(["split", "id"])
+    predictions = held.select(F.lit("train").alias("split"), "id", "prediction").unionByName(
+        fs.stacked_test.select(F.lit("test").alias("split"), "id", "prediction").dropDuplicates(["id"]))
+    return with_intervals(types.join(predictions, ["split", "id"]), error_bounds(held, t.train)).select(
+        "split", "id", "prediction", "lower", "upper")
+
+
 def per_type_submission(spark: SparkSession, root: str) -> DataFrame:
     """Submission by one model per coupling type, which also sees predicted charges and
     energies.  Models and train errors per type are saved beside it."""
@@ -643,3 +657,10 @@ def bond_path_length(spark: SparkSession, root: str) -> DataFrame:
     from couplet.plans.bonds import bond_path_length as run
     t = Tables(spark, root)
     return run(pairs_of_both_splits(t.train, t.test), t.structures)
+
+
+def pair_torsions(spark: SparkSession, root: str) -> DataFrame:
+    """Twist of the bonds between the atoms of each three-bond pair, path by path."""
+    from couplet.plans.bonds import pair_torsions as run
+    t = Tables(spark, root)
+    return run(pairs_of_both_splits(t.train, t.test), t.structures)

@@ -25,11 +25,13 @@ def distinct_points(points: DataFrame, group: str, index: str) -> DataFrame:
 
 
 def points_within(points: DataFrame, radius: float, *, group: str = "molecule_name",
-                  index: str = "atom_index", labels: tuple[str, ...] = ("atom",)) -> DataFrame:
+                  index: str = "atom_index", labels: tuple[str, ...] = ("atom",),
+                  steps: bool = False) -> DataFrame:
     """Every two points of a ``group`` that are at most ``radius`` apart, once.
 
     Columns: ``group``; ``index`` (the smaller number) and ``neighbour_index``; each of
-    ``labels`` of both, the second as ``neighbour_<label>``; and ``dist``.
+    ``labels`` of both, the second as ``neighbour_<label>``; ``dist``; and with ``steps``,
+    ``step_x`` to ``step_z``, which lead from the first to the second.
 
     ``points`` has one row for each point (see :func:`distinct_points`).  Points with a
     null group or number, or a null or non-finite coordinate, are close to nothing."""
@@ -57,9 +59,10 @@ def points_within(points: DataFrame, radius: float, *, group: str = "molecule_na
         visits = visits.select("*", F.explode(reached).alias(f"__{axis}"))
     visits = visits.select(group, index, *labels, *AXES, key(*(F.col(f"__{a}") for a in AXES)))
     dist = euclidean_distance(AXES, tuple(f"neighbour_{a}" for a in AXES))
+    ways = [(F.col(f"neighbour_{a}") - F.col(a)).alias(f"step_{a}") for a in AXES] if steps else []
     return (visits.join(home, [group, "__cell"]).where(F.col(index) < F.col("neighbour_index"))
             .withColumn("dist", dist).where(F.col("dist") <= radius)
-            .select(group, index, "neighbour_index", *labels, *[f"neighbour_{c}" for c in labels], "dist"))
+            .select(group, index, "neighbour_index", *labels, *[f"neighbour_{c}" for c in labels], "dist", *ways))
 
 
 def both_ways(pairs: DataFrame, group: str = "molecule_name", index: str = "atom_index",

@@ -15,6 +15,7 @@ an even count is the mean of the two middle values.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,7 +64,7 @@ def _narrowed(table: DataFrame, keep: list[str], parts: int) -> DataFrame:
 
 def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[float], *,
                     accuracy: int = 10_000, max_ranked: int = 100_000,
-                    positions: list[int] | None = None) -> DataFrame:
+                    positions: list[int] | None = None, observed: bool = False) -> DataFrame:
     """One row per group with a value: ``n`` (non-null values) and ``q_<i>``
     for each probability ``probs[i]``.  Null is a group like any other.
 
@@ -71,7 +72,9 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[
     takes some hundred million of them in a group.  Store ``long`` first if it is dear to
     compute.  ``max_ranked`` bounds the distinct values that a task ranks.
     ``positions`` (0-based ranks, one per probability) picks these order
-    statistics, in the type of ``value``, instead of ``p * (n - 1)``.  Whole numbers
+    statistics, in the type of ``value``, instead of ``p * (n - 1)``.  With ``observed``,
+    a quantile is the smallest value that at least a share ``p`` of the values don't
+    exceed.  Whole numbers
     beyond 2^53 are too close to each other for the sketch and aren't supported."""
     parts = min(1000, max(4, accuracy // 5))
     shares = [k / parts for k in range(parts + 1)]
@@ -82,8 +85,13 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: list[
     kind = dict(vals.dtypes)[value]
 
     first = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), sketch(v).alias("grid"))
-    ranks = [F.lit(float(r)) for r in positions] if positions is not None else [
-        F.lit(p) * (F.col("n") - 1) for p in probs]
+    if positions is not None:
+        ranks = [F.lit(float(r)) for r in positions]
+    elif observed:
+        # Decimals, as 0.07 * 100 is above 7 in doubles.
+        ranks = [F.greatest(F.ceil(F.lit(Decimal(str(p))) * F.col("n")).cast("double") - 1, F.lit(0.0)) for p in probs]
+    else:
+        ranks = [F.lit(p) * (F.col("n") - 1) for p in probs]
     targets = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.floor(h).alias("r_lo"), F.ceil(h).alias("r_hi"),
                                            (h - F.floor(h)).alias("frac")) for i, h in enumerate(ranks)]))
     info = ["i", "n", "r_lo", "r_hi", "frac"]

@@ -7,12 +7,14 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from couplet.models.robust import fit_robust_linear
 from couplet.operators.neighbours import points_within
 from couplet.operators.paths import components, shortest_paths
 from couplet.plans.atom_properties import composition, predict_charges, predict_energies, surroundings
+from couplet.plans.bonds import pair_torsions
 from couplet.sources.schemas import STRUCTURES
 from couplet.sources.tables import Tables
 
@@ -103,3 +105,26 @@ def test_paths_equal_a_plain_search(spark):
     got = shortest_paths(frame, spark.createDataFrame(asked, "g string, start int, stop int"), "g").collect()
     want = {(g, a, b): reached.get((g, a), {a: 0})[b] for g, a, b in asked if b in reached.get((g, a), {a: 0})}
     assert {tuple(r)[:3]: r.links for r in got} == want and len(got) == len(want)
+
+
+def test_torsions_of_known_shapes(spark):
+    """A chain of four carbons, its ends on the same side, square to each other, on opposite
+    sides, and with three atoms on a line; each also moved, turned and mirrored."""
+    ends = {"same": (1.0, 1.2, 0.0), "square": (1.0, 0.0, 1.2), "opposite": (1.0, -1.2, 0.0), "line": (2.4, 0.0, 0.0)}
+    shapes = {"as is": lambda x, y, z: (x, y, z), "moved": lambda x, y, z: (z - 70.0, x + 3.0, 5.0 - y)}
+    atoms, pairs = [], []
+    for k, (name, end) in enumerate(ends.items()):
+        for j, (how, placed) in enumerate(shapes.items()):
+            chain = [(0.0, 1.2, 0.0), (0.0, 0.0, 0.0), (1.0, 0.0, 0.0), end]
+            atoms += [(f"{name} {how}", i, "C", *placed(*at)) for i, at in enumerate(chain)] * 2
+            pairs += [("test", 10 * k + j, f"{name} {how}", 0, 3, "3JCC"), ("train", 10 * k + j, f"{name} {how}", 0, 3, "2JCC")]
+    pairs += [("test", 98, "same as is", 0, 0, "3JCC"), ("test", 99, "same as is", 0, 2, "3JCC")] + pairs[:1]
+    got = pair_torsions(
+        spark.createDataFrame(pairs, "split string, id long, molecule_name string, atom_index_0 int, atom_index_1 int, type string"),
+        spark.createDataFrame(atoms, "molecule_name string, atom_index int, atom string, x double, y double, z double")).collect()
+    direct = {r.id: r.cos_torsion for r in got if (r.near_atom, r.far_atom) == (1, 2)}
+    assert {r.split for r in got} == {"test"} and set(direct) == {10 * k + j for k in range(4) for j in range(2)}
+    for k, want in enumerate([1.0, 0.0, -1.0, None]):
+        for j in range(2):
+            assert direct[10 * k + j] == (want if want is None else pytest.approx(want, abs=1e-9))
+    assert len(got) == len({(r.id, r.near_atom, r.far_atom) for r in got})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from couplet import jobs
 from couplet.models.held_out import balanced_folds, errors_by, predict_held_out
+from couplet.models.intervals import error_bounds, with_intervals
 from couplet.plans.drift import feature_drift
 from couplet.plans.features import MODEL_INPUTS, TARGET
 from couplet.plans.per_type import INPUTS, TYPE, fit_by_type, score_by_type
@@ -115,3 +116,38 @@ def test_drift_equals_sorting_all_values(spark, data_dir):
     assert got["empty"].ks is None and got["empty"].train_mean is None
     rows = jobs.feature_drift(spark, f"{data_dir}/odd").collect()
     assert [r.feature for r in sorted(rows, key=lambda r: MODEL_INPUTS.index(r.feature))] == MODEL_INPUTS
+
+
+def test_bounds_follow_from_the_errors_of_each_type(spark):
+    rng = np.random.default_rng(8)
+    sizes = {"1J": 1, "2J": 20, "3J": 100, "4J": 333}
+    rows = pd.DataFrame({"type": np.repeat(list(sizes), list(sizes.values()))})
+    rows["id"] = np.arange(len(rows))
+    rows["prediction"] = rng.normal(size=len(rows))
+    rows[TARGET] = rows.prediction + rng.integers(-30, 30, len(rows))
+    unlabelled = pd.DataFrame({"type": ["2J", "none"], "id": [900, 901], "prediction": [5.0, 6.0], TARGET: [None, None]})
+    rows = pd.concat([rows, rows[:50], unlabelled.astype({TARGET: float})])
+    pairs = spark.createDataFrame(rows[["id", "type", TARGET]]).replace(float("nan"), None)
+    held = spark.createDataFrame(rows[["id", "prediction"]].drop_duplicates())
+    bounds = error_bounds(held, pairs)
+    got = {r.type: (r.low, r.high) for r in bounds.collect()}
+    assert set(got) == set(sizes)
+    for name, size in sizes.items():
+        own = rows[(rows.type == name) & rows[TARGET].notna()].drop_duplicates("id")
+        errors = np.sort(own[TARGET] - own.prediction)
+        assert got[name] == (errors[max(-(-size * 5 // 100), 1) - 1], errors[-(-size * 95 // 100) - 1])
+    full = with_intervals(held.join(pairs.select("id", "type").distinct(), "id"), bounds).toPandas().set_index("id")
+    assert len(full) == len(rows.drop_duplicates("id")) and np.isnan(full.lower[901]) and np.isnan(full.upper[901])
+    assert full.lower[900] == 5.0 + got["2J"][0] and full.upper[900] == 5.0 + got["2J"][1]
+
+
+def test_intervals_hold_most_targets(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    t = Tables(spark, root)
+    got = jobs.prediction_intervals(spark, root).persist()
+    ids = t.train.select(F.lit("train").alias("split"), "id").union(t.test.select(F.lit("test"), "id")).distinct()
+    assert got.count() == ids.count() and got.select("split", "id").exceptAll(ids).isEmpty()
+    known = got.where("split = 'train'").join(t.train.where(f"{TARGET} is not null").dropDuplicates(["id"]), "id")
+    inside = F.col(TARGET).between(F.col("lower") - 1e-9, F.col("upper") + 1e-9).cast("int")
+    assert known.groupBy("type").agg(F.avg(inside).alias("share")).where("share < 0.9").isEmpty()
+    got.unpersist()
