@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from couplet.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Up to so many sources, their decisions go to the texts; beyond, both are shuffled.
+MOST_BROADCAST = 100_000
 _ADDED = ("size", "source_size", "target", "taken")
 
 
@@ -95,7 +97,10 @@ def mix_sources(docs: DataFrame, *, shares: tuple[float, ...] = (5.0, 2.0, 1.0),
                  .select("__s", "source_size", "target", "full", "__last", "__upto"))
     more = (F.col("__range") < F.col("__last")) | (
         (F.col("__range") == F.col("__last")) & (F.col("__key") <= F.col("__upto")))
-    return (keyed.join(decisions.checkpoint(), same, "left")
+    decisions = decisions.checkpoint()
+    if decisions.count() <= MOST_BROADCAST:
+        decisions = F.broadcast(decisions)
+    return (keyed.join(decisions, same, "left")
             .withColumn("taken", F.col("size") * (F.col("full") + F.coalesce(
                 more.cast("int"), F.lit(0))))
             .select(*[c for c in docs.columns if c not in _ADDED], *_ADDED))

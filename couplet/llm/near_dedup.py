@@ -130,8 +130,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, similarity: float = 0.
     docs = docs.drop("n_shingles", "component_id", "kept")
     own_id = F.coalesce(F.col("doc_id").cast("long"),
                         -F.shiftrightunsigned(F.xxhash64("text"), 2) - 1)
-    tag = F.xxhash64("text").bitwiseAND((1 << T.TAG_BITS) - 1)
-    keyed = docs.select(own_id.alias("__id"), tag.alias("__tag"), "*")
+    keyed = docs.select(own_id.alias("__id"), F.xxhash64("text").alias("__tag"), "*")
     count = bands * band_size
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

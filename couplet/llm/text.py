@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SECTION = 1 << 17
-TAG_BITS = 20
+#: A place in a text and a tag of so many bits fit in one long.
+TAG_BITS = 32
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -115,8 +116,13 @@ def extended(docs: DataFrame, added: str) -> StructType:
 
 
 def identified(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``__id``, the document's id as a long (the least one for
-    null), and ``__tag``, which tells texts that share an id apart."""
-    return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("__id"),
-        F.xxhash64("text").bitwiseAND((1 << TAG_BITS) - 1).alias("__tag"), "*")
+    """``docs`` with ``__id`` and ``__tag``, which together name a document: its id and text.
+
+    ``__id`` is the document's id as a long.  A text without id gets one from its own
+    hash, below all ids above -2^62.  ``__tag`` is 0 if all ids are unique, which one pass over
+    them finds out; otherwise it holds 32 bits of the text's hash."""
+    hashed = F.xxhash64("text")
+    own = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(hashed, 2) - F.lit((1 << 63) - 1) - 1)
+    shared = docs.select(own.alias("id")).groupBy("id").count().where("count > 1")
+    mask = 0 if shared.isEmpty() else (1 << TAG_BITS) - 1
+    return docs.select(own.alias("__id"), hashed.bitwiseAND(F.lit(mask).cast("long")).alias("__tag"), "*")

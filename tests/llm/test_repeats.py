@@ -70,3 +70,17 @@ def test_earlier_strings_match_direct_comparison(spark, texts):
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_earlier_strings])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA), sketch_bits=21).collect() == []
+
+
+@pytest.mark.parametrize("operator", [remove_repeated_passages, remove_earlier_strings])
+def test_thousands_of_texts_without_id_or_with_one_id(spark, operator):
+    """Each text is told apart from all others of its id: only those with the passage lose it."""
+    passage = " ".join(f"common{k}" for k in range(14))
+    rows = [(None if i % 3 else 7, f"first{i} {passage if i % 2 else i} last{i}", "old", i) for i in range(9000)]
+    size = {"window": 12} if operator is remove_repeated_passages else {"length": 60}
+    got = operator(spark.createDataFrame(rows, SCHEMA).repartition(6), sketch_bits=21, **size).collect()
+    assert len(got) == len(rows)
+    cut = {r.extra for r in got if r.n_removed}
+    odd = {i for i in range(9000) if i % 2}
+    assert cut <= odd and len(odd - cut) == (operator is remove_earlier_strings)
+    assert min(r.n_removed for r in got if r.n_removed) >= (14 if "window" in size else len(passage))
