@@ -3,6 +3,8 @@ pair rows, salting equals a plain join, column pruning reaches the scan."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from couplet import jobs
 from couplet.operators.skew import estimate_hot_keys, salted_left_join
 from tests.frames import assert_same_rows, to_pandas
@@ -66,3 +68,12 @@ def test_forced_salting_of_endpoint_join_keeps_rows(spark, data_dir):
     plain = pairs.join(atoms, ["molecule_name", "atom_index_0"], "left").select(
         *pairs.columns, "x_0")
     assert_same_rows(to_pandas(salted), to_pandas(plain))
+
+
+def test_rows_that_meet_a_small_settled_table_are_not_shuffled(spark):
+    from couplet.operators.quantiles import settled
+    rows = spark.range(100).withColumn("k", F.col("id") % 3)
+    met = rows.join(settled(spark.createDataFrame([(0, "a"), (1, "b")], "k long, name string")), "k")
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert met.count() == 67
