@@ -23,6 +23,13 @@ def test_store_stopped_between_tables_is_rebuilt(spark, data_dir, scratch):
     assert FeatureSet(spark, root, store_root=f"{scratch}/store").ensure_prepared() is False
 
 
+def test_train_is_prepared_without_test(spark, data_dir, scratch):
+    fs = FeatureSet(spark, f"{data_dir}/sf0.001", store_root=f"{scratch}/store")
+    assert fs.prepared_train.count() > 0 and fs.store.complete_for(fs.fingerprint) is None
+    assert fs.ensure_prepared() is True
+    assert fs.store.read("prepared_train").inputFiles() == fs.prepared_train.inputFiles()
+
+
 def test_two_fresh_fits_score_the_same(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     a = FeatureSet(spark, root, store_root=f"{scratch}/a").stacked_test.select("id", "prediction")
