@@ -158,3 +158,9 @@ def test_metrics_are_written_beside_the_model(fitted, tmp_path):
     assert abs(cv[0].mean_rmse - sum(r.rmse for r in cv) / 3) < 1e-9
     assert spark.read.parquet(f"{folder}/oob_r2").count() == 5
     assert spark.read.parquet(f"{folder}/kfold_final").count() == 3
+
+
+def test_fewer_fits_run_at_once_on_large_tables():
+    from couplet.models.forest import ROWS_AT_ONCE, fits_at_once
+    assert fits_at_once(0, 8) == fits_at_once(100_000, 8) == 8
+    assert fits_at_once(ROWS_AT_ONCE // 2, 8) == 2 and fits_at_once(10 * ROWS_AT_ONCE, 8) == 1
