@@ -50,5 +50,5 @@ def current_features(spark: SparkSession, folder: str) -> DataFrame:
         cells = spark.read.parquet(f"{folder}/{name}").drop("batch")
         groups = statistics_of_cells(cells, keys, specs).dropDuplicates(list(keys))
         hot = estimate_hot_keys(pairs, list(keys), rows_per_task=1_000_000)
-        out = salted_left_join(out, groups, list(keys), hot=hot, null_safe=True)
+        out = salted_left_join(out, groups, list(keys), hot=hot, null_safe=keys)
     return with_relative(out, pairs.columns, PAIR_STATS)

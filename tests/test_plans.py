@@ -77,3 +77,25 @@ def test_rows_that_meet_a_small_settled_table_are_not_shuffled(spark):
     plan = met._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     assert met.count() == 67
+
+
+def test_tables_dealt_out_together_join_in_place(spark):
+    from couplet.operators.skew import JOIN_IN_PLACE, together
+    from couplet.session import session_with
+    own = session_with(spark, {**JOIN_IN_PLACE, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = own.range(200).selectExpr("concat('m', id % 9) AS m", "id % 4 AS k", "id AS v")
+    names = own.range(36).selectExpr("concat('m', id % 9) AS m", "id % 4 AS k", "id AS name")
+    a, b = together([rows, names], "m", sample_fraction=1.0)
+    joined = salted_left_join(a, b, ["m", "k"])
+    assert "REPARTITION_BY_NUM" in _plan(joined) and "ENSURE_REQUIREMENTS" not in _plan(joined)
+    assert_same_rows(to_pandas(joined), to_pandas(rows.join(names, ["m", "k"], "left").select("m", "k", "v", "name")))
+    key = next(iter(JOIN_IN_PLACE))
+    assert spark.conf.get(key) == "true"
+    assert together([rows, names], "m", rows_per_task=5, sample_fraction=1.0) == [rows, names]
+
+
+def test_features_shuffle_pairs_by_molecule_only(spark, data_dir, scratch):
+    from couplet.models.registry import FeatureSet
+    plan = _plan(FeatureSet(spark, f"{data_dir}/sf0.001", store_root=f"{scratch}/dealt").train_features)
+    assert "hashpartitioning(molecule_name" in plan
+    assert "ENSURE_REQUIREMENTS" not in plan
