@@ -164,3 +164,23 @@ def test_fewer_fits_run_at_once_on_large_tables():
     from couplet.models.forest import ROWS_AT_ONCE, fits_at_once
     assert fits_at_once(0, 8) == fits_at_once(100_000, 8) == 8
     assert fits_at_once(ROWS_AT_ONCE // 2, 8) == 2 and fits_at_once(10 * ROWS_AT_ONCE, 8) == 1
+
+
+def test_one_row_for_each_id_without_shuffling_the_others(spark, monkeypatch):
+    from couplet.models import stacking
+    rows = spark.createDataFrame([(i % 50 if i < 53 else i, float(i % 50)) for i in range(80)] + [(None, 1.0)] * 2,
+                                 "id long, v double")
+    wanted = sorted(rows.distinct().select(F.coalesce("id", F.lit(-1))).distinct().toPandas().iloc[:, 0])
+    few = stacking.distinct_rows(rows)
+    assert "hashpartitioning" not in few._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(stacking, "MOST_REPEATS", 1)
+    for found in (few, stacking.distinct_rows(rows)):
+        assert sorted(found.select(F.coalesce("id", F.lit(-1))).toPandas().iloc[:, 0]) == wanted
+
+
+def test_folds_are_told_without_shuffling_rows(spark):
+    from couplet.models.evaluate import fold_data
+    rows = spark.range(90).withColumn("y", F.when(F.col("id") < 60, F.col("id") * 1.0))
+    data = fold_data(rows, "y")
+    assert "Join" not in data._jdf.queryExecution().executedPlan().toString()
+    assert {(r.fold, r["count"]) for r in data.groupBy("fold").count().collect()} == {(0, 20), (1, 20), (2, 20)}
