@@ -99,3 +99,9 @@ def test_features_shuffle_pairs_by_molecule_only(spark, data_dir, scratch):
     plan = _plan(FeatureSet(spark, f"{data_dir}/sf0.001", store_root=f"{scratch}/dealt").train_features)
     assert "hashpartitioning(molecule_name" in plan
     assert "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_torsions_shuffle_pairs_by_molecule_only(spark, data_dir):
+    plan = _plan(jobs.pair_torsions(spark, f"{data_dir}/sf0.001"))
+    assert "REPARTITION_BY_NUM" in plan
+    assert plan.count("ENSURE_REQUIREMENTS") == 1, "only the one that makes pairs distinct"
