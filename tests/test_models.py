@@ -184,3 +184,19 @@ def test_folds_are_told_without_shuffling_rows(spark):
     data = fold_data(rows, "y")
     assert "Join" not in data._jdf.queryExecution().executedPlan().toString()
     assert {(r.fold, r["count"]) for r in data.groupBy("fold").count().collect()} == {(0, 20), (1, 20), (2, 20)}
+
+
+def test_trees_grow_together_and_alike_however_rows_are_dealt_out(spark):
+    rows = spark.range(3000).select("id", *[(F.xxhash64("id", F.lit(i)) % 1000 / 7.0).alias(f"x{i}") for i in range(4)])
+    rows = rows.withColumn("y", F.when(F.col("id") % 50 > 0, F.col("x1") * 0.3 + F.abs("x2") * 0.1))
+    jobs_of = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
+
+    def fitted(data, trees):
+        before = jobs_of()
+        fit = fit_forest(data, ["x0", "x1", "x2", "x3"], "y", ForestPreset(trees=trees, max_leaves=4), oob=True)
+        return fit, jobs_of() - before
+
+    (one, few), (same, _), (_, many) = (fitted(rows.repartition(3), 2), fitted(rows.repartition(7, "x0"), 2),
+                                        fitted(rows.repartition(3), 12))
+    assert one.model.trees() == same.model.trees() and all(leaves(t) == 4 for t in one.model.trees())
+    assert many == few and one.oob["oob_r2"] > 0.3
