@@ -200,3 +200,23 @@ def test_trees_grow_together_and_alike_however_rows_are_dealt_out(spark):
                                         fitted(rows.repartition(3), 12))
     assert one.model.trees() == same.model.trees() and all(leaves(t) == 4 for t in one.model.trees())
     assert many == few and one.oob["oob_r2"] > 0.3
+
+
+def test_candidates_that_allow_the_same_trees_share_their_forests(spark):
+    from couplet.models.evaluate import grid_search
+    rows = spark.range(600).select("id", (F.xxhash64("id") % 100 / 1.0).alias("a"), (F.col("id") % 7 / 1.0).alias("b"))
+    rows = rows.withColumn("y", F.col("a") + F.col("b"))
+    jobs_so_far = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
+
+    def searched(candidates):
+        before = jobs_so_far()
+        found = grid_search(rows, ["a", "b"], "y", ForestPreset(trees=2, max_leaves=3, max_depth=6), candidates)
+        return found, jobs_so_far() - before
+
+    _, alone = searched([(3, None, None)])
+    found, together = searched([(3, None, None), (3, None, 2), (3, None, 6), (4, 1, 1)])
+    ranked = found.orderBy("rank").collect()
+    errors = {(r.trees, r.max_features, r.max_depth): r.mean_rmse for r in ranked}
+    assert errors[3, None, None] == errors[3, None, 2] == errors[3, None, 6] > 0
+    assert [r["rank"] for r in ranked] == [1, 2, 3, 4] and [r.mean_rmse for r in ranked] == sorted(errors.values())
+    assert together < 3 * alone
