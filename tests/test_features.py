@@ -112,3 +112,36 @@ def test_statistics_join_the_inputs_once(spark, data_dir):
     for job in (jobs.molecule_stats, jobs.endpoint_counts, jobs.source_distance_slice, jobs.distribution_by_type):
         plan = job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
         assert "structures.parquet" not in plan and plan.count("Join") <= 2, job.__name__
+
+
+def test_molecule_too_large_for_a_task_is_spread_and_keeps_its_features(spark, scratch, monkeypatch):
+    """Made-up molecules: 20 with 30 pairs each and one with 930."""
+    from couplet.models.registry import FeatureSet
+    from couplet.operators import skew
+    from couplet.session import session_with
+    atoms = spark.range(20).selectExpr("concat('m', id) AS molecule_name", "6 AS n").unionByName(
+        spark.createDataFrame([("large", 31)], "molecule_name string, n int"))
+    atoms = atoms.selectExpr("molecule_name", "explode(sequence(0, n - 1)) AS atom_index").selectExpr(
+        "*", "if(atom_index % 2 = 0, 'H', 'C') AS atom", "sin(atom_index) AS x", "cos(3 * atom_index) AS y",
+        "atom_index / 7D AS z")
+    ends = atoms.selectExpr("molecule_name", "atom_index AS atom_index_0").join(
+        atoms.selectExpr("molecule_name", "atom_index AS atom_index_1"), "molecule_name").where(
+        "atom_index_0 <> atom_index_1")
+    pairs = ends.selectExpr("abs(xxhash64(*)) AS id", "*", "concat(1 + atom_index_1 % 3, 'JHC') AS type")
+    pairs.selectExpr("*", "atom_index_0 / 3D AS scalar_coupling_constant").write.parquet(f"{scratch}/train.parquet")
+    pairs.where("molecule_name <> 'large'").write.parquet(f"{scratch}/test.parquet")
+    atoms.write.parquet(f"{scratch}/structures.parquet")
+    pairs.selectExpr("molecule_name", "atom_index_0", "atom_index_1", "type", "1D AS fc", "2D AS sd", "3D AS pso",
+                     "4D AS dso").write.parquet(f"{scratch}/scalar_coupling_contributions.parquet")
+    own = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                               "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    def features(name):
+        return FeatureSet(own, scratch, store_root=f"{scratch}/{name}").train_features
+
+    whole = to_pandas(features("whole"))
+    monkeypatch.setattr(skew, "ROWS_TOGETHER", 500)
+    spread = features("spread")
+    assert_same_rows(to_pandas(spread), whole)
+    tasks = spread.where("molecule_name = 'large'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 2 and sum(r["count"] for r in tasks) == 930
