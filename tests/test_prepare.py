@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from couplet.models.stages import MaxFill, MedianImputer, Standardizer, TypeEncoder
@@ -133,3 +134,14 @@ def test_projection_follows_the_covariance(spark, data_dir):
     cov = np.cov(train.T)
     assert np.allclose(train.mean(axis=0), 0, atol=1e-6)
     assert np.allclose(cov, np.diag(values[:k]), atol=1e-6 * values[0])
+
+
+def test_medians_are_exact_when_the_sample_is_small_or_misleads(spark):
+    from couplet.operators.quantiles import exact_medians
+    rows = spark.range(0, 20_001, 1, 7).selectExpr(
+        "id * 1.5D AS even", "if(id % 3 = 0, null, sin(id)) AS gaps", "CAST(id % 5 AS int) AS ties",
+        "if(id % 2 = 0, double('NaN'), double(id)) AS odd", "CAST(null AS double) AS none", "if(id < 10001, -1e300, id * 1D) AS steep")
+    table = rows.toPandas()
+    for sample_rows in (50_000, 40):
+        found = exact_medians(rows, rows.columns, sample_rows=sample_rows, margin=0.001)
+        assert found == pytest.approx({c: table[c].astype(float).median() for c in table.columns if c != "none"}, rel=1e-14)
